@@ -163,15 +163,17 @@ def attribute_equal_split(revenue: DataFrame, claims: DataFrame, day=DEFAULT_DAY
 
 
 def attribute_weighted(revenue: DataFrame, claims: DataFrame, owner_revenue: DataFrame,
-                       video_snapshots: DataFrame, inferred: DataFrame | None = None) -> DataFrame:
+                       video_snapshots: DataFrame, inferred: DataFrame | None = None,
+                       current: bool = False) -> DataFrame:
     """Attribute each day's video rows to assets.
 
     Rows that name an asset keep it with weight 1. Rows without one fan out to every
     claim of the video, scaled by ``claim_revenue_weights``; a video with no claim goes
     to its catalog asset (``Video Match``) or to ``UNCLAIMED_VIDEO``. Money and counters
     are multiplied by the weight (counters rounded half to even per row); CPMs are kept.
+    ``current`` says the rows already are each tenant-day's latest delivery.
     """
-    rows = latest_deliveries(revenue)
+    rows = revenue if current else latest_deliveries(revenue)
     all_claims = claims
     if inferred is not None:
         extra = inferred.select("cms_id", "video_id", "asset_id", "snapshot_day",

@@ -61,15 +61,14 @@ def current_daily_revenue(revenue: DataFrame) -> DataFrame:
         P.sum_money("estimated_partner_red_revenue").alias("red"))
 
 
-def rescale_views(revenue: DataFrame, device_views: DataFrame) -> DataFrame:
-    """Spread each video-day's device-report views over its revenue rows by playbacks.
+def with_rescaled_views(rows: DataFrame, device_views: DataFrame) -> DataFrame:
+    """``rows`` (current delivery rows) with ``views`` spread from the device report.
 
     With ``V`` device views, ``S`` the video-day's playbacks and ``n`` its rows:
     ``round(playbacks × V / S)`` when ``V > 0`` and ``S > 0``; ``round(V / n)`` when only
     ``V > 0``; else the row's own views (its playbacks when views are 0). Rounding is
     half away from zero.
     """
-    rows = latest_deliveries(revenue)
     key = ["cms_id", "day", "video_id"]
     device = device_views.groupBy(*key).agg(P.sum_count("views").alias("_v"))
     per_video = rows.groupBy(*key).agg(P.sum_count("monetized_playbacks").alias("_s"), F.count(F.lit(1)).alias("_n"))
@@ -81,7 +80,13 @@ def rescale_views(revenue: DataFrame, device_views: DataFrame) -> DataFrame:
     by_playbacks = F.round((mp.cast("decimal(38,0)") * v) / s.cast("decimal(20,0)"), 0)
     even = F.round(v.cast("decimal(38,0)") / F.col("_n").cast("decimal(20,0)"), 0)
     views = (F.when((v > 0) & (s > 0), by_playbacks).when(v > 0, even).otherwise(own)).cast("bigint")
-    return j.select("delivery_id", "cms_id", "day", "video_id", "country", "monetized_playbacks", views.alias("views"))
+    return j.withColumn("views", views).drop("_v", "_s", "_n")
+
+
+def rescale_views(revenue: DataFrame, device_views: DataFrame) -> DataFrame:
+    """Each current revenue row with its views spread from the device report (see above)."""
+    out = with_rescaled_views(latest_deliveries(revenue), device_views)
+    return out.select("delivery_id", "cms_id", "day", "video_id", "country", "monetized_playbacks", "views")
 
 
 def _video_component_sums(revenue: DataFrame, key) -> DataFrame:
