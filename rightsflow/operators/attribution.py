@@ -126,14 +126,17 @@ def asset_revenue_daily(owner_revenue: DataFrame) -> DataFrame:
             .groupBy("cms_id", "day", "asset_id").agg(*[P.sum_money(c).alias(f"a_{k}") for k, c in cols.items()]))
 
 
-def claim_revenue_weights(claims: DataFrame, owner_revenue: DataFrame, revenue: DataFrame) -> DataFrame:
+def claim_revenue_weights(claims: DataFrame, owner_revenue: DataFrame, revenue: DataFrame,
+                          deduped: DataFrame | None = None) -> DataFrame:
     """Weight of each claim of a video on a day: its asset's reported revenue over the video's.
 
     Falls back to equal weights when the claimed assets report no positive revenue.
-    Weights of a video-day sum to 1.
+    Weights of a video-day sum to 1. ``deduped`` may pass ``dedupe_claims(claims)`` when
+    the caller has it already.
     """
+    deduped = dedupe_claims(claims) if deduped is None else deduped
     pairs = (revenue.select("cms_id", "day", "video_id").distinct()
-             .join(dedupe_claims(claims).select("cms_id", "video_id", "asset_id"), ["cms_id", "video_id"]))
+             .join(deduped.select("cms_id", "video_id", "asset_id"), ["cms_id", "video_id"]))
     rev = asset_revenue_daily(owner_revenue).select("cms_id", "day", "asset_id", F.col("a_total").alias("asset_revenue"))
     j = pairs.join(rev, ["cms_id", "day", "asset_id"], "left").withColumn(
         "asset_revenue", F.coalesce("asset_revenue", F.lit(0)).cast(P.MONEY_SUM))
@@ -186,16 +189,17 @@ def attribute_weighted(revenue: DataFrame, claims: DataFrame, owner_revenue: Dat
         extra = extra.join(_asset_claims(claims).select("cms_id", "video_id", "asset_id").distinct(),
                            ["cms_id", "video_id", "asset_id"], "left_anti")
         all_claims = claims.unionByName(extra.select(*claims.columns))
-    weights = claim_revenue_weights(all_claims, owner_revenue, rows)
-    deduped = dedupe_claims(all_claims).select(
+    has_asset = P.nonempty("asset_id").isNotNull()
+    direct = rows.where(has_asset)
+    video_level = rows.where(~has_asset)
+    all_deduped = dedupe_claims(all_claims)
+    # Only video-level rows fan out, so only their video-days need weights.
+    weights = claim_revenue_weights(all_claims, owner_revenue, video_level, deduped=all_deduped)
+    deduped = all_deduped.select(
         "cms_id", "video_id", "asset_id", F.col("channel_id").alias("_claim_channel"),
         F.col("content_type").alias("_claim_content_type"), F.col("claim_type").alias("_claim_type"),
         F.col("policy").alias("_policy"), F.col("claim_origin").alias("_claim_origin"))
     claim_w = weights.join(deduped, ["cms_id", "video_id", "asset_id"]).withColumnRenamed("asset_id", "_claim_asset")
-
-    has_asset = P.nonempty("asset_id").isNotNull()
-    direct = rows.where(has_asset)
-    video_level = rows.where(~has_asset)
     fanned = video_level.join(claim_w.drop("asset_revenue"), ["cms_id", "day", "video_id"], "left")
     catalog = (video_snapshots.where(P.nonempty("asset_id").isNotNull()).groupBy("cms_id", "video_id")
                .agg(F.max(F.struct("snapshot_day", "asset_id")).getField("asset_id").alias("_catalog_asset")))

@@ -89,8 +89,8 @@ def rescale_views(revenue: DataFrame, device_views: DataFrame) -> DataFrame:
     return out.select("delivery_id", "cms_id", "day", "video_id", "country", "monetized_playbacks", "views")
 
 
-def _video_component_sums(revenue: DataFrame, key) -> DataFrame:
-    rows = latest_deliveries(revenue)
+def _video_component_sums(revenue: DataFrame, key, current: bool = False) -> DataFrame:
+    rows = revenue if current else latest_deliveries(revenue)
     return rows.groupBy(*key).agg(*[P.sum_money(c).alias(f"v_{k}") for k, c in COMPONENTS.items()])
 
 
@@ -101,14 +101,16 @@ def _channel_totals(owner_revenue: DataFrame, level: str = "channel") -> DataFra
             .agg(*[P.sum_money(c).alias(f"c_{k}") for k, c in cols.items()]))
 
 
-def channel_residuals(owner_revenue: DataFrame, revenue: DataFrame, threshold: float = 0.01) -> DataFrame:
+def channel_residuals(owner_revenue: DataFrame, revenue: DataFrame, threshold: float = 0.01,
+                      current: bool = False) -> DataFrame:
     """Signed gap per channel-day between the reported channel total and its videos' sum.
 
     Emitted when the total gap exceeds ``threshold``; rows look like channel-level
-    revenue lines (country ``ZZ``, no video or asset).
+    revenue lines (country ``ZZ``, no video or asset). ``current`` says ``revenue``
+    already holds only each tenant-day's latest delivery.
     """
     key = ["cms_id", "day", "channel_id"]
-    j = _channel_totals(owner_revenue).join(_video_component_sums(revenue, key), key, "left")
+    j = _channel_totals(owner_revenue).join(_video_component_sums(revenue, key, current), key, "left")
     res = {k: (F.col(f"c_{k}") - F.coalesce(F.col(f"v_{k}"), F.lit(0))).cast(P.MONEY_SUM) for k in COMPONENTS}
     return (j.select(*key, *[v.alias(f"{k}_revenue") for k, v in res.items()])
             .where(F.abs("total_revenue") > F.lit(threshold))
@@ -223,15 +225,17 @@ def revenue_composition(revenue: DataFrame, owner_revenue: DataFrame, month: int
 def asset_videos(revenue: DataFrame, asset_id: str | None = None, month: int = DEFAULT_MONTH) -> DataFrame:
     """One asset's videos with views and partner revenue for a month.
 
-    The default asset is the one with the most rows (ties: the smallest id).
+    Rows are each tenant-day's latest delivery in the month. The default asset is the
+    one with the most such rows (ties: the smallest id), so the report is never empty
+    when the month has any asset rows.
     """
+    rows = latest_deliveries_within(revenue, revenue.where(in_month("day", month)))
     if asset_id is None:
-        top = (revenue.where(P.nonempty("asset_id").isNotNull()).groupBy("asset_id").count()
+        top = (rows.where(P.nonempty("asset_id").isNotNull()).groupBy("asset_id").count()
                .orderBy(F.col("count").desc(), "asset_id").limit(1).select("asset_id"))
-        rows = revenue.join(F.broadcast(top), "asset_id", "left_semi")
+        rows = rows.join(F.broadcast(top), "asset_id", "left_semi")
     else:
-        rows = revenue.where(F.col("asset_id") == asset_id)
-    rows = latest_deliveries_within(revenue, rows.where(in_month("day", month)))
+        rows = rows.where(F.col("asset_id") == asset_id)
     return rows.groupBy("cms_id", "video_id").agg(
         P.sum_count("views").alias("views"), P.sum_money("estimated_partner_revenue").alias("partner_revenue"))
 
@@ -516,10 +520,10 @@ SELECT cms_id, day, ads, premium, transactions, (total - ads - premium - transac
   (CASE WHEN c.ch IS NULL THEN 0 ELSE c.ch - total END)::DECIMAL(28,10) AS channel_bonus
 FROM v LEFT JOIN c USING (cms_id, day)"""
 
-ASSET_VIDEOS_SQL = f"""WITH t AS (SELECT asset_id FROM video_revenue_daily WHERE coalesce(asset_id, '') <> ''
-    GROUP BY asset_id ORDER BY count(*) DESC, asset_id LIMIT 1)
+ASSET_VIDEOS_SQL = f"""WITH m AS (SELECT * FROM {_LATEST} WHERE day BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'),
+t AS (SELECT asset_id FROM m WHERE coalesce(asset_id, '') <> '' GROUP BY asset_id ORDER BY count(*) DESC, asset_id LIMIT 1)
 SELECT cms_id, video_id, {S.csum('views')} AS views, {S.msum('estimated_partner_revenue')} AS partner_revenue
-FROM {_LATEST} WHERE asset_id = (SELECT asset_id FROM t) AND day BETWEEN DATE '2024-03-01' AND DATE '2024-03-31' GROUP BY ALL"""
+FROM m WHERE asset_id = (SELECT asset_id FROM t) GROUP BY ALL"""
 
 COMPARE_TO_SOURCE_SQL = f"""WITH j AS (SELECT * FROM {_VSUMS} v JOIN {_CSUMS} c USING (cms_id, day, channel_id)),
 u AS (SELECT cms_id, day, channel_id, 'total' AS component, v_total AS ours, c_total AS source FROM j

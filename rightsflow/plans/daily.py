@@ -70,7 +70,7 @@ def load_daily_estimates(revenue: DataFrame, claims: DataFrame, owner_revenue: D
         F.coalesce(P.nonempty("_a_asset_labels"), P.nonempty("_map_label"), F.lit("")).alias("asset_labels"),
         P.text("_v_title").alias("video_title"), "weight", "views", "monetized_playbacks", *MONEY_COLUMNS)
 
-    residuals = channel_residuals(owner_revenue, rows).select(
+    residuals = channel_residuals(owner_revenue, rows, current=True).select(
         "cms_id", "day", F.lit(None).cast("bigint").alias("delivery_id"), "video_id", "asset_id", "channel_id",
         F.col("channel_id").alias("owner_channel_id"), "country", "asset_type", F.lit("").alias("claim_type"),
         F.lit("").alias("policy"), "claim_origin", F.lit("").alias("content_type"),
