@@ -43,3 +43,15 @@ def test_rebuild_keeps_only_newest_file_versions(spark, sf_dir):
     out = monthly.rebuild_month_job(spark, sf_dir)
     names = {r.file_name for r in out.select("file_name").distinct().collect()}
     assert names and all("_v1-1" not in n for n in names if n)
+
+
+def test_estimated_reports_agree_with_facts(spark, sf_dir):
+    from rightsflow.operators import estimated_reports as ER
+    facts = daily.load_daily_estimates_job(spark, sf_dir).cache()
+    march = facts.where("day between '2024-03-01' and '2024-03-31'")
+    total = march.agg(F.sum("estimated_partner_revenue")).first()[0]
+    assert ER.revenue_daily(facts).agg(F.sum("partner_revenue")).first()[0] == total
+    assert ER.monthly_summary(facts).agg(F.sum("rows")).first()[0] == march.count()
+    top = ER.top_assets(facts)
+    assert top.groupBy("cms_id").count().where("count > 20").count() == 0
+    facts.unpersist()
