@@ -1,8 +1,9 @@
 """Catalog dimensions: dated asset and video snapshots, video summaries, claims, labels, rates.
 
 Dimensions are versioned: every load appends dated snapshots and readers pick the
-current version per key. Picking is an aggregation (``max`` of a struct led by the
-version columns), which Spark combines map-side before the shuffle.
+current version per key. Picking first keeps the rows of each key's newest version (a
+hash aggregate and a semi join), then breaks ties with a ``max`` of a struct over the
+few rows left.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rightsflow.functions import parse as P
-from rightsflow.functions.versions import latest_rows
+from rightsflow.functions.versions import latest_rows, newest_only
 from rightsflow.sources.tables import Tables
 
 ASSET_ATTRIBUTES = ["asset_title", "artist", "album", "label", "isrc", "upc", "grid", "custom_id", "genre",
@@ -23,8 +24,7 @@ SUMMARY_TEXT = ["video_title", "username", "uploader", "channel_display_name", "
 
 def latest_values(df: DataFrame, keys: Sequence[str], day: str, columns: Sequence[str]) -> DataFrame:
     """Per key and column: the value on the newest ``day``, even if ''; ties take the greatest."""
-    return df.groupBy(*keys).agg(
-        *[F.max(F.struct(F.col(day).alias("d"), F.col(c).alias("v"))).getField("v").alias(c) for c in columns])
+    return newest_only(df, keys, day).groupBy(*keys).agg(*[F.max(c).alias(c) for c in columns])
 
 
 def latest_asset_metadata(asset_snapshots: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rightsflow.functions import parse as P
+from rightsflow.functions.versions import sums_with_greatest_text
 from rightsflow.operators.conform import (ADS_MONEY_COLUMNS, for_month, typed_ads,
                                           typed_subscriptions)
 from rightsflow.sources.tables import Tables
@@ -26,6 +27,15 @@ DEFAULT_MONTH = 202403
 MONEY_SUM = P.MONEY_SUM
 
 
+def _summed(df: DataFrame, keys, texts, counts=()) -> DataFrame:
+    """Views, YouTube-split and partner sums per key with greatest non-empty ``texts``."""
+    out = sums_with_greatest_text(df, keys, texts, {"views": F.col("views"), "yt": F.col("yt"),
+                                                     "partner": F.col("partner")}, counts)
+    return out.select(*keys, *texts, *counts, F.coalesce("views", F.lit(0)).cast("bigint").alias("views"),
+                      F.coalesce("yt", F.lit(0)).cast(MONEY_SUM).alias("yt_revenue"),
+                      F.coalesce("partner", F.lit(0)).cast(MONEY_SUM).alias("partner_revenue"))
+
+
 def _sums() -> list[Column]:
     return [
         P.sum_count("views").alias("views"),
@@ -310,16 +320,15 @@ def _claim_lines(ads: DataFrame, month: int) -> DataFrame:
 
 def top_assets(ads: DataFrame, month: int = DEFAULT_MONTH, limit: int = 20) -> DataFrame:
     """The month's top assets per tenant by partner revenue from regular claim lines."""
-    agg = _claim_lines(ads, month).groupBy("cms_id", "asset_id").agg(
-        P.greatest_nonempty("isrc").alias("isrc"), P.greatest_nonempty("upc").alias("upc"), *_sums())
+    agg = _summed(_claim_lines(ads, month), ["cms_id", "asset_id"], ["isrc", "upc"])
     ranked = rank_within_tenant(agg, [F.col("partner_revenue").desc(), F.col("asset_id").asc()], limit)
     return ranked.select("cms_id", "rank", "asset_id", "isrc", "upc", "views", "yt_revenue", "partner_revenue")
 
 
 def top_videos(ads: DataFrame, video_summary: DataFrame, month: int = DEFAULT_MONTH, limit: int = 20) -> DataFrame:
     """The month's top videos per tenant by partner revenue, titled from the video summary."""
-    agg = _claim_lines(ads, month).groupBy("cms_id", "video_id").agg(
-        P.greatest_nonempty(P.uc_prefix("channel_id")).alias("channel_id"), *_sums())
+    lines = _claim_lines(ads, month).withColumn("channel_id", P.uc_prefix("channel_id"))
+    agg = _summed(lines, ["cms_id", "video_id"], ["channel_id"])
     ranked = rank_within_tenant(agg, [F.col("partner_revenue").desc(), F.col("video_id").asc()], limit)
     titles = (for_month(video_summary, month).groupBy("cms_id", "video_id")
               .agg(P.greatest_nonblank("video_title").alias("video_title")))
@@ -386,10 +395,11 @@ def asset_catalog(subs: DataFrame, limit: int = 10000, max_limit: int = 50000) -
     partner revenue, with ``limit`` capped at ``max_limit``.
     """
     limit = max(0, min(int(limit), int(max_limit)))
-    lines = typed_subscriptions(subs)
-    agg = lines.groupBy("cms_id", _resolve_id().alias("resolve_id")).agg(
-        *[P.greatest_nonempty(c).alias(c) for c in ("asset_title", "artist", "isrc", "upc", "label")],
-        F.count(F.lit(1)).alias("rows"), P.sum_money("partner").alias("partner_revenue"))
+    lines = typed_subscriptions(subs).withColumn("resolve_id", _resolve_id())
+    texts = ["asset_title", "artist", "isrc", "upc", "label"]
+    agg = sums_with_greatest_text(lines, ["cms_id", "resolve_id"], texts, {"partner": F.col("partner")}, ["rows"])
+    agg = agg.select("cms_id", "resolve_id", *texts, "rows",
+                     F.coalesce("partner", F.lit(0)).cast(MONEY_SUM).alias("partner_revenue"))
     return agg.orderBy(F.col("partner_revenue").desc(), "cms_id", "resolve_id").limit(limit)
 
 
@@ -399,8 +409,8 @@ def monetization_audit(ads: DataFrame, month: int = DEFAULT_MONTH) -> DataFrame:
     Demonetized: policy ``Block``, ``Track`` or empty. Limited: at least 100 views and
     under 0.5 YouTube-split revenue per 1000 views. Otherwise fully monetized.
     """
-    videos = _claim_lines(ads, month).groupBy("cms_id", "video_id").agg(
-        *_sums(), F.coalesce(F.max("policy"), F.lit("")).alias("policy"))
+    lines = _claim_lines(ads, month).withColumn("policy", P.text("policy"))
+    videos = _summed(lines, ["cms_id", "video_id"], ["policy"])
     cls = (F.when(F.col("policy").isin("Block", "Track", ""), F.lit("demonetized"))
            .when((F.col("views") >= 100) & (F.col("yt_revenue") * 1000 < F.col("views") * F.lit(0.5).cast("decimal(2,1)")),
                  F.lit("limited_ads"))
