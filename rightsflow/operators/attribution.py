@@ -240,21 +240,40 @@ def cap_transaction_revenue(rows: DataFrame, quotas: DataFrame, max_quota: float
     excluded channel or a missing quota counts as 0. With ``S`` the sum of earlier
     amounts, a row keeps 0 once the running maximum of ``S`` reached the quota, else
     ``least(amount, quota - S)``; the running maximum keeps a refund from reopening an
-    exhausted quota. The draw-down is sequential within a channel-day, so each
-    channel-day is one ordered window partition; Spark streams the running frames
-    without holding the partition in memory.
+    exhausted quota.
+
+    The running sums are computed in two levels so no window spans a whole channel-day:
+    rows are bucketed on all ``order`` columns but the last, each bucket's exclusive
+    running sum and its running maximum come from a window over the bucket alone, and a
+    window over the bucket table (one row per bucket) supplies each bucket's offset and
+    the running maximum reached in earlier buckets.
     """
     key = ["cms_id", "day", "channel_id"]
+    order = list(order)
+    bucket, inner = order[:-1], order[-1:]
     q = quotas.select(*key, F.when((F.col("quota") > max_quota) | F.col("channel_id").isin(list(excluded_channels)),
                                    F.lit(0)).otherwise(F.col("quota")).cast(P.MONEY_SUM).alias("_quota"))
-    j = rows.join(q, key, "left").withColumn("_quota", F.coalesce("_quota", F.lit(0).cast(P.MONEY_SUM)))
-    amount = F.col("estimated_partner_transaction_revenue")
-    w = Window.partitionBy(*key).orderBy(*order)
-    before = F.coalesce(F.sum(amount).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    j = j.withColumn("_s", before.cast(P.MONEY_SUM))
-    j = j.withColumn("_m", F.max("_s").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    capped = F.when(F.col("_m") >= F.col("_quota"), F.lit(0)).otherwise(F.least(amount, F.col("_quota") - F.col("_s")))
-    return j.withColumn("capped_transaction_revenue", capped.cast(P.MONEY_SUM)).drop("_quota", "_s", "_m")
+    amount = F.col("estimated_partner_transaction_revenue").cast(P.MONEY_SUM)
+
+    wb = Window.partitionBy(*key, *bucket).orderBy(*inner)
+    r = rows.withColumn("_amt", amount)
+    r = r.withColumn("_s_in", F.coalesce(F.sum("_amt").over(wb.rowsBetween(Window.unboundedPreceding, -1)),
+                                         F.lit(0)).cast(P.MONEY_SUM))
+    r = r.withColumn("_m_in", F.max("_s_in").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
+
+    buckets = r.groupBy(*key, *bucket).agg(F.sum("_amt").alias("_b_sum"), F.max("_s_in").alias("_b_max"))
+    wk = Window.partitionBy(*key).orderBy(*bucket)
+    earlier = wk.rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_off", F.coalesce(F.sum("_b_sum").over(earlier), F.lit(0)).cast(P.MONEY_SUM))
+    buckets = buckets.withColumn("_prev_max", F.max(F.col("_off") + F.col("_b_max")).over(earlier))
+
+    j = (r.join(buckets.select(*key, *bucket, "_off", "_prev_max"), [*key, *bucket])
+         .join(q, key, "left").withColumn("_quota", F.coalesce("_quota", F.lit(0).cast(P.MONEY_SUM))))
+    s_total = F.col("_off") + F.col("_s_in")
+    m_total = F.greatest(F.coalesce("_prev_max", F.col("_off") + F.col("_m_in")), F.col("_off") + F.col("_m_in"))
+    capped = F.when(m_total >= F.col("_quota"), F.lit(0)).otherwise(F.least(F.col("_amt"), F.col("_quota") - s_total))
+    return (j.withColumn("capped_transaction_revenue", capped.cast(P.MONEY_SUM))
+            .drop("_amt", "_s_in", "_m_in", "_off", "_prev_max", "_quota"))
 
 
 def impute_engagement(revenue: DataFrame, device_views: DataFrame, interactions: DataFrame | None = None) -> DataFrame:

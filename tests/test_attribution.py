@@ -63,17 +63,18 @@ def test_cap_matches_sequential_loop(spark):
         quotas.append(("t", "2024-03-01", ch, q))
         for i in range(40):
             amt = Decimal(rng.randint(-300, 900)) / 100
-            rows.append(("t", "2024-03-01", ch, f"v{i:03d}", "", "US", 1, amt))
+            rows.append(("t", "2024-03-01", ch, f"v{i // 7:03d}", f"a{i % 7}", "US", 1, amt))
     schema = ("cms_id string, day string, channel_id string, video_id string, asset_id string, country string, "
               "delivery_id int, estimated_partner_transaction_revenue decimal(18,10)")
     df = spark.createDataFrame(rows, schema).withColumn("day", F.to_date("day"))
     qdf = spark.createDataFrame(quotas, "cms_id string, day string, channel_id string, quota decimal(18,10)") \
         .withColumn("day", F.to_date("day"))
-    got = {(r.channel_id, r.video_id): r.capped_transaction_revenue for r in A.cap_transaction_revenue(df, qdf).collect()}
+    got = {(r.channel_id, r.video_id, r.asset_id): r.capped_transaction_revenue
+           for r in A.cap_transaction_revenue(df, qdf).collect()}
     for cms, day, ch, q in quotas:
         remaining = q if q <= 1000 else Decimal(0)
-        for r in sorted([r for r in rows if r[2] == ch], key=lambda r: r[3]):
+        for r in sorted([r for r in rows if r[2] == ch], key=lambda r: (r[3], r[4])):
             amt = r[7]
             take = min(amt, remaining) if remaining > 0 else Decimal(0)
             remaining -= take if remaining > 0 else 0
-            assert got[(ch, r[3])] == take, (ch, r[3], got[(ch, r[3])], take)
+            assert got[(ch, r[3], r[4])] == take, (ch, r[3], r[4], got[(ch, r[3], r[4])], take)
