@@ -165,9 +165,25 @@ def attribute_equal_split(revenue: DataFrame, claims: DataFrame, day=DEFAULT_DAY
                     (F.col("estimated_partner_revenue") / n).cast(P.MONEY_SUM).alias("revenue"))
 
 
+def with_inferred_claims(claims: DataFrame, inferred: DataFrame | None) -> DataFrame:
+    """Reported claims plus inferred ones (``infer_claims``) for pairs no report claims."""
+    if inferred is None:
+        return claims
+    extra = inferred.select("cms_id", "video_id", "asset_id", "snapshot_day",
+                            F.lit("").alias("claim_id"), F.lit("ACTIVE").alias("claim_status"),
+                            F.lit("").alias("channel_id"), "content_type", "claim_type",
+                            F.lit("Monetize").alias("policy"), "claim_origin",
+                            F.lit(0).cast("bigint").alias("views"),
+                            F.lit(None).cast("timestamp").alias("ingested_at"))
+    # Reported claims win over inferred ones for the same video and asset.
+    extra = extra.join(_asset_claims(claims).select("cms_id", "video_id", "asset_id").distinct(),
+                       ["cms_id", "video_id", "asset_id"], "left_anti")
+    return claims.unionByName(extra.select(*claims.columns))
+
+
 def attribute_weighted(revenue: DataFrame, claims: DataFrame, owner_revenue: DataFrame,
                        video_snapshots: DataFrame, inferred: DataFrame | None = None,
-                       current: bool = False) -> DataFrame:
+                       current: bool = False, claim_table: DataFrame | None = None) -> DataFrame:
     """Attribute each day's video rows to assets.
 
     Rows that name an asset keep it with weight 1. Rows without one fan out to every
@@ -175,24 +191,15 @@ def attribute_weighted(revenue: DataFrame, claims: DataFrame, owner_revenue: Dat
     to its catalog asset (``Video Match``) or to ``UNCLAIMED_VIDEO``. Money and counters
     are multiplied by the weight (counters rounded half to even per row); CPMs are kept.
     ``current`` says the rows already are each tenant-day's latest delivery.
+    ``claim_table`` may pass ``dedupe_claims(with_inferred_claims(claims, inferred))``
+    when the caller has it already (a load stages it once for all its steps).
     """
     rows = revenue if current else latest_deliveries(revenue)
-    all_claims = claims
-    if inferred is not None:
-        extra = inferred.select("cms_id", "video_id", "asset_id", "snapshot_day",
-                                F.lit("").alias("claim_id"), F.lit("ACTIVE").alias("claim_status"),
-                                F.lit("").alias("channel_id"), "content_type", "claim_type",
-                                F.lit("Monetize").alias("policy"), "claim_origin",
-                                F.lit(0).cast("bigint").alias("views"),
-                                F.lit(None).cast("timestamp").alias("ingested_at"))
-        # Reported claims win over inferred ones for the same video and asset.
-        extra = extra.join(_asset_claims(claims).select("cms_id", "video_id", "asset_id").distinct(),
-                           ["cms_id", "video_id", "asset_id"], "left_anti")
-        all_claims = claims.unionByName(extra.select(*claims.columns))
+    all_claims = with_inferred_claims(claims, inferred)
     has_asset = P.nonempty("asset_id").isNotNull()
     direct = rows.where(has_asset)
     video_level = rows.where(~has_asset)
-    all_deduped = dedupe_claims(all_claims)
+    all_deduped = dedupe_claims(all_claims) if claim_table is None else claim_table
     # Only video-level rows fan out, so only their video-days need weights.
     weights = claim_revenue_weights(all_claims, owner_revenue, video_level, deduped=all_deduped)
     deduped = all_deduped.select(
