@@ -402,10 +402,17 @@ def attribute_equal_split_job(spark, base_dir: str) -> DataFrame:
 
 
 def attribute_weighted_job(spark, base_dir: str) -> DataFrame:
+    """Attribute every current delivery row; the rows and the claim table are staged once."""
+    from rightsflow.sources.staging import stage
     t = Tables(spark, base_dir)
-    inferred = infer_claims(t.asset_snapshots, t.video_revenue_daily)
-    return attribute_weighted(t.video_revenue_daily, t.claim_snapshots, t.owner_revenue_daily, t.video_snapshots,
-                              inferred)
+    rows = stage(latest_deliveries(t.video_revenue_daily), "attribute_rows")
+    claims = t.claim_snapshots
+    # Inferred claims only matter for videos with current rows, so the staged rows name
+    # the earning videos.
+    inferred = infer_claims(t.asset_snapshots, rows)
+    claim_table = stage(dedupe_claims(with_inferred_claims(claims, inferred)), "attribute_claims")
+    return attribute_weighted(rows, claims, t.owner_revenue_daily, t.video_snapshots, inferred, current=True,
+                              claim_table=claim_table)
 
 
 def channel_transaction_quotas(owner_revenue: DataFrame) -> DataFrame:
