@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,12 +55,14 @@ def latest_delivery_keys(revenue: DataFrame) -> DataFrame:
     with rows; joins against it are left to adaptive execution, which broadcasts it
     only when its measured size is under the broadcast threshold.
     """
-    # Two hash aggregates over fixed-width values (a struct or text maximum would force
-    # sort-based aggregation): the latest arrival time, then the greatest id at that time.
+    # The distinct deliveries are a hash aggregate (combined map-side), so the ranking
+    # window sees one row per delivery: a tenant-day's window holds its few deliveries,
+    # however many rows the day has. A max aggregate in place of the window would let
+    # the optimizer drop the distinct and aggregate every row again.
     deliveries = revenue.select("cms_id", "day", "received_at", "delivery_id").distinct()
-    newest = deliveries.groupBy("cms_id", "day").agg(F.max("received_at").alias("received_at"))
-    return (deliveries.join(newest, ["cms_id", "day", "received_at"], "left_semi")
-            .groupBy("cms_id", "day").agg(F.max("delivery_id").alias("delivery_id")))
+    rank = F.row_number().over(Window.partitionBy("cms_id", "day")
+                               .orderBy(F.col("received_at").desc(), F.col("delivery_id").desc()))
+    return deliveries.withColumn("_rank", rank).where(F.col("_rank") == 1).select("cms_id", "day", "delivery_id")
 
 
 def latest_deliveries(revenue: DataFrame) -> DataFrame:
