@@ -252,11 +252,10 @@ def compare_to_source(revenue: DataFrame, owner_revenue: DataFrame, tolerance: f
     ours = _video_component_sums(revenue, key)
     source = _channel_totals(owner_revenue)
     j = ours.join(source, key, "inner")
-    parts = [j.select(*key, F.lit(k).alias("component"), F.col(f"v_{k}").alias("ours"), F.col(f"c_{k}").alias("source"))
-             for k in COMPONENTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    # One output row per component, unpivoted within each joined row (one pass over the join).
+    parts = F.array(*[F.struct(F.lit(k).alias("component"), F.col(f"v_{k}").alias("ours"),
+                               F.col(f"c_{k}").alias("source")) for k in COMPONENTS])
+    out = j.select(*key, F.inline(parts))
     return out.withColumn("gap", (F.col("ours") - F.col("source")).cast(P.MONEY_SUM)) \
               .withColumn("match", F.abs("gap") < F.lit(tolerance))
 
