@@ -63,3 +63,10 @@ def test_stage_returns_the_same_rows_from_written_files(spark):
     # Later steps read the staged files, not the upstream plan.
     plan = staged._jdf.queryExecution().optimizedPlan().toString()
     assert "LocalRelation" not in plan and "Relation" in plan
+
+
+def test_stage_keeps_the_schema_of_an_empty_result(spark):
+    df = spark.createDataFrame(_rows(5), SCHEMA).where(F.col("views") < 0)
+    staged = stage(df, "test_empty")
+    assert staged.count() == 0
+    assert [(f.name, f.dataType) for f in staged.schema] == [(f.name, f.dataType) for f in df.schema]
