@@ -181,9 +181,19 @@ def with_inferred_claims(claims: DataFrame, inferred: DataFrame | None) -> DataF
     return claims.unionByName(extra.select(*claims.columns))
 
 
+# The claim attributes attribution reads; a staged claim table keeps only these.
+CLAIM_TABLE_COLUMNS = ["cms_id", "video_id", "asset_id", "channel_id", "content_type", "claim_type", "policy",
+                       "claim_origin"]
+
+
+def claim_table(claims: DataFrame, inferred: DataFrame | None = None) -> DataFrame:
+    """One claim per video and asset (reported, then inferred) with the attributes attribution reads."""
+    return dedupe_claims(with_inferred_claims(claims, inferred)).select(*CLAIM_TABLE_COLUMNS)
+
+
 def attribute_weighted(revenue: DataFrame, claims: DataFrame, owner_revenue: DataFrame,
                        video_snapshots: DataFrame, inferred: DataFrame | None = None,
-                       current: bool = False, claim_table: DataFrame | None = None) -> DataFrame:
+                       current: bool = False, deduped_claims: DataFrame | None = None) -> DataFrame:
     """Attribute each day's video rows to assets.
 
     Rows that name an asset keep it with weight 1. Rows without one fan out to every
@@ -191,15 +201,15 @@ def attribute_weighted(revenue: DataFrame, claims: DataFrame, owner_revenue: Dat
     to its catalog asset (``Video Match``) or to ``UNCLAIMED_VIDEO``. Money and counters
     are multiplied by the weight (counters rounded half to even per row); CPMs are kept.
     ``current`` says the rows already are each tenant-day's latest delivery.
-    ``claim_table`` may pass ``dedupe_claims(with_inferred_claims(claims, inferred))``
-    when the caller has it already (a load stages it once for all its steps).
+    ``deduped_claims`` may pass ``claim_table(claims, inferred)`` when the caller has it
+    already (a load stages it once for all its steps).
     """
     rows = revenue if current else latest_deliveries(revenue)
     all_claims = with_inferred_claims(claims, inferred)
     has_asset = P.nonempty("asset_id").isNotNull()
     direct = rows.where(has_asset)
     video_level = rows.where(~has_asset)
-    all_deduped = dedupe_claims(all_claims) if claim_table is None else claim_table
+    all_deduped = dedupe_claims(all_claims) if deduped_claims is None else deduped_claims
     # Only video-level rows fan out, so only their video-days need weights.
     weights = claim_revenue_weights(all_claims, owner_revenue, video_level, deduped=all_deduped)
     deduped = all_deduped.select(
@@ -410,9 +420,9 @@ def attribute_weighted_job(spark, base_dir: str) -> DataFrame:
     # Inferred claims only matter for videos with current rows, so the staged rows name
     # the earning videos.
     inferred = infer_claims(t.asset_snapshots, rows)
-    claim_table = stage(dedupe_claims(with_inferred_claims(claims, inferred)), "attribute_claims")
+    claims_once = stage(claim_table(claims, inferred), "attribute_claims")
     return attribute_weighted(rows, claims, t.owner_revenue_daily, t.video_snapshots, inferred, current=True,
-                              claim_table=claim_table)
+                              deduped_claims=claims_once)
 
 
 def channel_transaction_quotas(owner_revenue: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from rightsflow.functions import parse as P
 from rightsflow.functions.versions import latest_deliveries
-from rightsflow.operators.attribution import (attribute_weighted, dedupe_claims, infer_claims, owner_channel_of,
-                                              partner_channels, with_inferred_claims)
+from rightsflow.operators.attribution import (attribute_weighted, claim_table, infer_claims, owner_channel_of,
+                                              partner_channels)
 from rightsflow.operators.catalog import latest_asset_metadata, latest_video_metadata, upsert_channel_labels
 from rightsflow.operators.daily import channel_residuals, with_rescaled_views
 from rightsflow.sources.partitions import replace_partitions
@@ -49,9 +49,9 @@ def load_daily_estimates(revenue: DataFrame, claims: DataFrame, owner_revenue: D
     rows = stage(with_rescaled_views(latest_deliveries(revenue), device_views), "daily_current_rows")
     inferred = infer_claims(asset_snapshots, rows) if infer else None
     # One claim per video and asset, read by both the weights and the fan-out.
-    claim_table = stage(dedupe_claims(with_inferred_claims(claims, inferred)), "daily_claims")
+    claims_once = stage(claim_table(claims, inferred), "daily_claims")
     attributed = attribute_weighted(rows, claims, owner_revenue, video_snapshots, inferred, current=True,
-                                    claim_table=claim_table)
+                                    deduped_claims=claims_once)
 
     partners = partner_channels(claims)
     attributed = attributed.join(partners, ["cms_id", "asset_id"], "left").withColumn(
