@@ -21,7 +21,7 @@ def mapped(array: np.ndarray) -> np.ndarray:
     with tempfile.TemporaryFile() as file:
         array.tofile(file)
         file.flush()
-        return np.memmap(file, array.dtype, "r", shape=array.shape)
+        return np.asarray(np.memmap(file, array.dtype, "r", shape=array.shape))
 
 
 def select_in_word(words: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -78,9 +78,12 @@ class EliasFano:
         end = self.up_to(high)
         at = np.zeros(len(live), np.int64)
         at[high > 0] = self.up_to(high[high > 0] - 1)
+        # Within a bucket the low bits are sorted.
         going = np.flatnonzero(at < end)
-        while (going := going[self.low[at[going]] < low[going]]).size:
-            at[going] += 1
+        while going.size:
+            middle = (at[going] + end[going]) >> 1
+            below = self.low[middle] < low[going]
+            at[going[below]], end[going[~below]] = middle[below] + 1, middle[~below]
             going = going[at[going] < end[going]]
         result[live] = at
         return result

@@ -37,8 +37,8 @@ from rightsflow.sources.staging import stage
 from rightsflow.sources.tables import Tables
 
 PRIOR = 200.0
-SHARD_TOKENS = 2_000_000
-FREQUENT = 1_000_000
+SHARD_TOKENS = 1_500_000
+FREQUENT = 500_000
 #: Texts that send their words off together; a text's place among them takes 15 bits.
 CHUNK_TOKENS, CHUNK_TEXTS = 1_500_000, 1 << 15
 START, END = np.uint64(1), np.uint64(2)
@@ -141,32 +141,30 @@ def collect_frequent(counts: DataFrame, frequent: int) -> Frequent:
 class PredecessorTrie:
     """The words of a shard, and below each the words seen before it."""
 
-    def __init__(self, words: np.ndarray, before: np.ndarray, totals: Totals):
-        found, place, counts = np.unique(words, return_inverse=True, return_counts=True)
-        pairs, pair_counts = np.unique((place.astype(np.uint64) << np.uint64(PREDECESSOR_BITS)) | before, return_counts=True)
-        parent = (pairs >> np.uint64(PREDECESSOR_BITS)).astype(np.int64)
-        frequent = totals.words.find(found)
-        counts = np.where(frequent > 0, frequent, counts)
-        self.words, self.counts = EliasFano(found), mapped(counts)
-        self.children = EliasFano(np.searchsorted(parent, np.arange(len(found) + 1)).astype(np.uint64))
-        self.pairs = EliasFano(pairs)
-        self.gains = mapped(np.minimum(totals.pair_gain(pair_counts, counts[parent]), 65535).astype(np.uint16))
-
-    def look_up(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each word, and the gain of the pair with its predecessor."""
-        counts, gains = np.zeros(len(words), np.int64), np.zeros(len(words))
+    def __init__(self, words: np.ndarray, counts: np.ndarray, parents: np.ndarray, before: np.ndarray, gains: np.ndarray):
+        """Sorted words with counts; for each pair, in order, its word's place, its predecessor and its gain."""
+        self.words, self.counts = EliasFano(words), mapped(counts)
+        self.children = EliasFano(np.searchsorted(parents, np.arange(len(words) + 1)).astype(np.uint64))
+        self.pairs = EliasFano(below(parents, before))
+        self.gains = mapped(np.minimum(gains, 65535).astype(np.uint16))
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each word, -1 for unknown ones, and its count."""
         if not self.words.size:
-            return counts, gains
-        distinct, back = np.unique(words, return_inverse=True)
-        place = np.minimum(self.words.successor(distinct), self.words.size - 1)
-        known = self.words.get(place) == distinct
-        last_child = self.children.get(place + 1).astype(np.int64) - 1
-        counts[:] = np.where(known, self.counts[place], 0)[back]
-        live = np.flatnonzero(known[back])
-        wanted = (place[back[live]].astype(np.uint64) << np.uint64(PREDECESSOR_BITS)) | before[live]
-        child = np.minimum(self.pairs.successor(wanted), last_child[back[live]])
-        gains[live] = np.where(self.pairs.get(child) == wanted, self.gains[child], 0)
-        return counts, gains
+            return np.full(len(words), -1), np.zeros(len(words), np.int64)
+        place = np.minimum(self.words.successor(words), self.words.size - 1)
+        known = self.words.get(place) == words
+        return np.where(known, place, -1), np.where(known, self.counts[place], 0)
+
+    def gain(self, place: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """The gain of each pair of a known word and its predecessor, 0 for unseen pairs."""
+        wanted = below(place, before)
+        child = np.minimum(self.pairs.successor(wanted), self.children.get(place + 1).astype(np.int64) - 1)
+        return np.where(self.pairs.get(child) == wanted, self.gains[child], 0)
+
+
+def below(parents: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return (parents.astype(np.uint64) << np.uint64(PREDECESSOR_BITS)) | before
 
 
 def deal_words(totals: Totals):
@@ -201,6 +199,14 @@ def deal_words(totals: Totals):
     return deal
 
 
+def learn_trie(words: np.ndarray, counts: np.ndarray, parents: np.ndarray, before: np.ndarray, times: np.ndarray, totals: Totals) -> PredecessorTrie:
+    """A trie of the words and pairs that occur in training texts."""
+    taught, seen = times > 0, np.bincount(parents[times > 0], minlength=len(words)) > 0
+    parents = parents[taught]
+    gains = totals.pair_gain(times[taught], counts[parents])
+    return PredecessorTrie(words[seen], counts[seen], (np.cumsum(seen) - 1)[parents], before[taught], gains)
+
+
 def score_shard(totals: Totals):
     """Learn a shard's trie, and return to each chunk what its texts gain here."""
 
@@ -216,20 +222,30 @@ def score_shard(totals: Totals):
         before = before.view(np.uint64).ravel()
         code = np.concatenate([p[3] for p in parts])
         learns = (code & 1) == 1
-        trie = PredecessorTrie(words[learns], before[learns], totals)
-        counts, gains = trie.look_up(words, before)
-        fresh = totals.words.find(words) == 0
-        gains /= STEPS
-        gains[fresh] += totals.without_pairs(words[fresh], counts[fresh])
-        text = (np.repeat(np.arange(len(parts)), [len(p[3]) for p in parts]) << 15) | (code >> 1)
-        texts, place = np.unique(text, return_inverse=True)
-        base = np.bincount(place, np.where(fresh, totals.base(counts), 0))
-        known = np.bincount(place, fresh & (counts > 0)).astype(np.uint32)
-        score = np.bincount(place, gains)
-        cuts = np.searchsorted(texts >> 15, np.arange(len(parts) + 1))
-        back = [pickle.dumps(((texts[a:b] & 0x7FFF).astype(np.uint16), base[a:b], score[a:b].astype(np.float32), known[a:b]))
-                for a, b in zip(cuts, cuts[1:], strict=False)]
-        return pd.concat([own[["chunk", "own", "content"]], pd.DataFrame({"chunk": sent["chunk"].to_numpy(), "own": False, "content": back})])
+        found, place = np.unique(words, return_inverse=True)
+        del words
+        # Equal pairs are learned and looked up once, in order.
+        pairs, back = np.unique(below(place, before), return_inverse=True)
+        del before
+        parents, before = (pairs >> np.uint64(PREDECESSOR_BITS)).astype(np.int64), pairs & np.uint64((1 << PREDECESSOR_BITS) - 1)
+        frequent = totals.words.find(found)
+        trie = learn_trie(found, np.where(frequent > 0, frequent, np.bincount(place, learns).astype(np.int64)),
+                          parents, before, np.bincount(back, learns), totals)
+        at, counts = trie.find(found)
+        known = np.flatnonzero(at[parents] >= 0)
+        gains = np.zeros(len(pairs))
+        gains[known] = trie.gain(at[parents[known]], before[known]) / STEPS
+        fresh = frequent == 0
+        base = np.where(fresh, totals.base(counts), 0.0)
+        score = np.where(fresh, totals.without_pairs(found, counts), 0.0)[parents] + gains
+        known, back_to, first = (fresh & (counts > 0)).astype(float), [], 0
+        for _, _, _, text in parts:
+            own_place, own_pair, text = place[first:first + len(text)], back[first:first + len(text)], text >> 1
+            first += len(text)
+            texts = np.flatnonzero(np.bincount(text))
+            sums = (np.bincount(text, values)[texts] for values in (base[own_place], score[own_pair], known[own_place]))
+            back_to.append(pickle.dumps((texts.astype(np.uint16), *(x.astype(t) for x, t in zip(sums, (np.float64, np.float32, np.uint32), strict=True)))))
+        return pd.concat([own[["chunk", "own", "content"]], pd.DataFrame({"chunk": sent["chunk"].to_numpy(), "own": False, "content": back_to})])
 
     return score
 
