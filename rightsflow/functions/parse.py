@@ -69,16 +69,21 @@ def parse_count(c) -> Column:
 
 
 def money_is_valid(c) -> Column:
-    """True when the text is blank or null, or an optionally signed decimal number."""
+    """True when the text is blank or null, or an optionally signed decimal number in range."""
     t = F.trim(text(c))
-    return (t == "") | t.rlike(DECIMAL_RE)
+    return (t == "") | (t.rlike(DECIMAL_RE) & t.try_cast(MONEY).isNotNull())
 
 
 def parse_money_or_null(c) -> Column:
-    """Money text: blank or null is 0, a decimal number its value, junk null."""
+    """Money text: blank or null is 0, a decimal number its value, junk null.
+
+    An amount that ``decimal(18,10)`` cannot hold (100 million or more) stops the query:
+    no revenue is lost silently.
+    """
     t = F.trim(text(c))
+    too_large = F.raise_error(F.concat(F.lit("amount of money out of range: "), t)).cast(MONEY)
     return (F.when(t == "", F.lit(0).cast(MONEY))
-             .when(t.rlike(DECIMAL_RE), t.try_cast(MONEY)))
+             .when(t.rlike(DECIMAL_RE), F.coalesce(t.try_cast(MONEY), too_large)))
 
 
 def parse_money(c) -> Column:

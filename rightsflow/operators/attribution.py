@@ -13,6 +13,9 @@ across tasks, which a window over the group cannot do.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -249,12 +252,11 @@ def attribute_weighted(revenue: DataFrame, claims: DataFrame, owner_revenue: Dat
           for c in out.columns])
 
 
-def cap_transaction_revenue(rows: DataFrame, quotas: DataFrame, max_quota: float = 1000.0,
-                            excluded_channels=(), order=("video_id", "asset_id", "country", "delivery_id")) -> DataFrame:
+def cap_transaction_revenue(rows: DataFrame, quotas: DataFrame, excluded_channels=(), order=("video_id", "asset_id", "country", "delivery_id")) -> DataFrame:
     """Rows draw down their channel-day's transaction quota in ``order``; the excess is cut.
 
-    ``quotas`` holds ``(cms_id, day, channel_id, quota)``. A quota above ``max_quota``, an
-    excluded channel or a missing quota counts as 0. With ``S`` the sum of earlier
+    ``quotas`` holds ``(cms_id, day, channel_id, quota)``. An excluded channel
+    or a missing quota counts as 0. With ``S`` the sum of earlier
     amounts, a row keeps 0 once the running maximum of ``S`` reached the quota, else
     ``least(amount, quota - S)``; the running maximum keeps a refund from reopening an
     exhausted quota.
@@ -268,8 +270,7 @@ def cap_transaction_revenue(rows: DataFrame, quotas: DataFrame, max_quota: float
     key = ["cms_id", "day", "channel_id"]
     order = list(order)
     bucket, inner = order[:-1], order[-1:]
-    q = quotas.select(*key, F.when((F.col("quota") > max_quota) | F.col("channel_id").isin(list(excluded_channels)),
-                                   F.lit(0)).otherwise(F.col("quota")).cast(P.MONEY_SUM).alias("_quota"))
+    q = quotas.select(*key, F.when(F.col("channel_id").isin(list(excluded_channels)), F.lit(0)).otherwise(F.col("quota")).cast(P.MONEY_SUM).alias("_quota"))
     amount = F.col("estimated_partner_transaction_revenue").cast(P.MONEY_SUM)
 
     wb = Window.partitionBy(*key, *bucket).orderBy(*inner)
@@ -284,7 +285,10 @@ def cap_transaction_revenue(rows: DataFrame, quotas: DataFrame, max_quota: float
     buckets = buckets.withColumn("_off", F.coalesce(F.sum("_b_sum").over(earlier), F.lit(0)).cast(P.MONEY_SUM))
     buckets = buckets.withColumn("_prev_max", F.max(F.col("_off") + F.col("_b_max")).over(earlier))
 
-    j = (r.join(buckets.select(*key, *bucket, "_off", "_prev_max"), [*key, *bucket])
+    # Order columns may be null (a video-level row has no asset), so buckets meet null-safely.
+    buckets = buckets.select(*[F.col(c).alias(f"_b_{c}") for c in [*key, *bucket]], "_off", "_prev_max")
+    same_bucket = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in [*key, *bucket]])
+    j = (r.join(buckets, same_bucket).drop(*[f"_b_{c}" for c in [*key, *bucket]])
          .join(q, key, "left").withColumn("_quota", F.coalesce("_quota", F.lit(0).cast(P.MONEY_SUM))))
     s_total = F.col("_off") + F.col("_s_in")
     m_total = F.greatest(F.coalesce("_prev_max", F.col("_off") + F.col("_m_in")), F.col("_off") + F.col("_m_in"))
@@ -325,12 +329,13 @@ def impute_engagement(revenue: DataFrame, device_views: DataFrame, interactions:
 
 
 def allocate_asset_residuals(owner_revenue: DataFrame, revenue: DataFrame, claims: DataFrame,
-                             threshold: float = 0.01, min_weight: float = 0.0001) -> DataFrame:
+                             threshold: float = 0.01) -> DataFrame:
     """Spread each asset-day's unattributed revenue over its claims by view weights (opt-in).
 
     Residual per component = asset report − attributed rows of the asset, floored at 0,
-    times the claim's view weight; kept when the total residual exceeds ``threshold``
-    and the weight ``min_weight``. An asset without claims keeps one row with no video.
+    times the claim's view weight in the asset's latest claim snapshot up to the day; kept
+    when the total residual exceeds ``threshold``. An asset without claims by then keeps
+    one row with no video.
     """
     key = ["cms_id", "day", "asset_id"]
     attributed = (latest_deliveries(revenue).where(P.nonempty("asset_id").isNotNull())
@@ -339,12 +344,18 @@ def allocate_asset_residuals(owner_revenue: DataFrame, revenue: DataFrame, claim
     res = res.select(*key, *[F.greatest(F.col(f"a_{k}") - F.coalesce(F.col(f"v_{k}"), F.lit(0)), F.lit(0))
                              .cast(P.MONEY_SUM).alias(f"r_{k}") for k in COMPONENTS])
     res = res.where(F.col("r_total") > F.lit(threshold))
-    weights = claim_view_weights(claims).withColumnRenamed("snapshot_day", "day")
+    weights = claim_view_weights(claims)
+    # Residual days and snapshot days of an asset in one order: each takes the last snapshot before it.
+    days = res.select(*key, F.lit(None).cast("date").alias("snapshot_day")).unionByName(
+        weights.select("cms_id", "asset_id", "snapshot_day", F.col("snapshot_day").alias("day")).distinct())
+    so_far = Window.partitionBy("cms_id", "asset_id").orderBy("day")
+    res = res.join(days.withColumn("_snapshot", F.last("snapshot_day", ignorenulls=True).over(so_far))
+                   .where("snapshot_day is null").select(*key, "_snapshot"), key, "left")
     video_of = latest_rows(_asset_claims(claims), ["cms_id", "claim_id"], ["snapshot_day", "ingested_at"], ["video_id"])
     weights = weights.join(video_of, ["cms_id", "claim_id"], "left")
-    j = res.join(weights.select(*key, "claim_id", "video_id", "weight"), key, "left")
+    weights = weights.select("cms_id", "asset_id", F.col("snapshot_day").alias("_snapshot"), "claim_id", "video_id", "weight")
+    j = res.join(weights, ["cms_id", "asset_id", "_snapshot"], "left")
     j = j.withColumn("weight", F.coalesce("weight", F.lit(1.0)))
-    j = j.where(F.col("weight") > F.lit(min_weight))
     w = F.col("weight").cast(WEIGHT)
     return j.select(*key, P.text("claim_id").alias("claim_id"), P.text("video_id").alias("video_id"), "weight",
                     *[(F.col(f"r_{k}") * w).cast(P.MONEY_SUM).alias(f"{k}_revenue") for k in COMPONENTS])

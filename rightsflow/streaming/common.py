@@ -20,3 +20,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the shared root."""
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def stream_source(spark: SparkSession, base_dir: str, table: str) -> tuple[str, str | None]:
+    """Folder and file filter to stream a table from, whether it is one file or a folder of part files."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{table}.parquet")
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (place.toString(), None) if files.getFileStatus(place).isDirectory() else (base_dir, f"{table}.parquet")

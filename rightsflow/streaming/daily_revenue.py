@@ -7,14 +7,14 @@ replace the day.
 
 Per micro-batch (``foreachBatch``):
 
-1. pick each tenant-day's latest delivery among the batch's rows;
-2. compare it with the delivery currently stored for that tenant-day (a small
-   manifest table, one row per tenant-day) and keep only newer ones;
-3. overwrite exactly those ``(cms_id, day)`` partitions of the sink and the manifest.
+1. land the batch's rows under its batch id;
+2. take all landed rows of the tenant-days it touches, and of them each tenant-day's
+   latest delivery: one delivery may be spread over many files and batches;
+3. overwrite exactly those ``(cms_id, day)`` partitions of the sink.
 
 A rerun of a batch after a failure writes the same partitions with the same rows, and
 the stream's checkpoint records which input files were processed, so a restart neither
-loses nor double counts a delivery. Each delivery is expected whole in one input file.
+loses nor double counts a delivery.
 """
 
 from __future__ import annotations
@@ -30,46 +30,26 @@ OUTPUT_COLUMNS = ["delivery_id", "cms_id", "day", "video_id", "asset_id", "count
                   "estimated_partner_transaction_revenue"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def apply_deliveries(batch: DataFrame, batch_id: int, sink: str, manifest: str) -> None:
-    """Merge one batch of delivery rows into the sink, replacing tenant-days with newer deliveries.
-
-    The accepted deliveries are written to a pending table before the manifest is
-    replaced, so the manifest is never read and overwritten by the same plan.
-    """
-    spark = batch.sparkSession
-    rows = latest_deliveries(batch)
-    incoming = rows.select("cms_id", "day", "delivery_id", "received_at").distinct()
-    if _exists(spark, manifest):
-        stored = spark.read.parquet(manifest).select(
-            "cms_id", "day", F.col("delivery_id").alias("_sd"), F.col("received_at").alias("_sr"))
-        newer = incoming.join(stored, ["cms_id", "day"], "left").where(
-            F.col("_sd").isNull() | (F.struct("received_at", "delivery_id") >= F.struct("_sr", "_sd")))
-        incoming = newer.select("cms_id", "day", "delivery_id", "received_at")
-    pending = f"{manifest}_pending/{int(batch_id)}"
-    incoming.write.mode("overwrite").parquet(pending)
-    incoming = spark.read.parquet(pending)
-    keep = rows.join(incoming.select("cms_id", "day", "delivery_id"), ["cms_id", "day", "delivery_id"], "left_semi")
-    out = keep.withColumn("asset_id", F.coalesce("asset_id", F.lit(""))).select(*OUTPUT_COLUMNS)
+def apply_deliveries(batch: DataFrame, batch_id: int, sink: str, landed: str) -> None:
+    """Land one batch of delivery rows and rebuild the tenant-days that it touches."""
+    replace_partitions(batch.withColumn("_batch", F.lit(int(batch_id))), landed, ["_batch"], ["day", "cms_id"])
+    so_far = batch.sparkSession.read.parquet(landed)
+    touched = so_far.where(F.col("_batch") == int(batch_id)).select("cms_id", "day").distinct()
+    rows = latest_deliveries(so_far.join(touched, ["cms_id", "day"], "left_semi"))
+    out = rows.withColumn("asset_id", F.coalesce("asset_id", F.lit(""))).select(*OUTPUT_COLUMNS)
     replace_partitions(out, sink, ["cms_id", "day"], ["video_id"])
-    replace_partitions(incoming, manifest, ["cms_id", "day"])
 
 
 def start_daily_revenue_stream(spark: SparkSession, source_dir: str, schema, sink: str, checkpoint: str,
-                               file_glob: str | None = None, available_now: bool = True):
+                               file_glob: str | None = None, available_now: bool = True, max_files: int = 64):
     """Start the stream from ``source_dir`` (Parquet files of delivery rows) into ``sink``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source_dir)
-    manifest = sink.rstrip("/") + "_deliveries"
+    landed = sink.rstrip("/") + "_landed"
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: apply_deliveries(df, batch_id, sink, manifest)))
+              .foreachBatch(lambda df, batch_id: apply_deliveries(df, batch_id, sink, landed)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -81,10 +61,10 @@ def read_current(spark: SparkSession, sink: str) -> DataFrame:
 def stream_daily_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the delivered daily revenue rows under ``base_dir`` into a fresh current table."""
     from rightsflow.sources.tables import Tables
-    from rightsflow.streaming.common import new_run_folder
+    from rightsflow.streaming.common import new_run_folder, stream_source
     run = new_run_folder(spark, "stream_daily_revenue")
     schema = Tables(spark, base_dir).video_revenue_daily.schema
-    query = start_daily_revenue_stream(spark, base_dir, schema, f"{run}/current", f"{run}/checkpoint",
-                                       file_glob="video_revenue_daily.parquet")
+    source, file_glob = stream_source(spark, base_dir, "video_revenue_daily")
+    query = start_daily_revenue_stream(spark, source, schema, f"{run}/current", f"{run}/checkpoint", file_glob=file_glob)
     query.awaitTermination()
     return read_current(spark, f"{run}/current")

@@ -48,9 +48,10 @@ def read_rollup(spark: SparkSession, rollup: str) -> DataFrame:
 def stream_rollups_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the ads statement lines under ``base_dir`` into a fresh daily summary rollup."""
     from rightsflow.sources.tables import STATEMENT_SCHEMAS
-    from rightsflow.streaming.common import new_run_folder
+    from rightsflow.streaming.common import new_run_folder, stream_source
     run = new_run_folder(spark, "stream_rollups")
-    query = start_rollup_stream(spark, base_dir, STATEMENT_SCHEMAS["ads_lines"], f"{run}/staged", f"{run}/rollup",
-                                f"{run}/checkpoint", file_glob="ads_lines.parquet")
+    source, file_glob = stream_source(spark, base_dir, "ads_lines")
+    query = start_rollup_stream(spark, source, STATEMENT_SCHEMAS["ads_lines"], f"{run}/staged", f"{run}/rollup",
+                                f"{run}/checkpoint", file_glob=file_glob)
     query.awaitTermination()
     return read_rollup(spark, f"{run}/rollup")

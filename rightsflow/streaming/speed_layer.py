@@ -1,7 +1,6 @@
 """The speed layer: each arriving metric payload replaces its tenant-day.
 
-For the newest payload of each tenant-day in a micro-batch (and newer than what is
-stored), the batch step:
+For the newest payload of each tenant-day that a micro-batch touches, the batch step:
 
 1. caps each row's transaction revenue against its channel's quota, in input order;
 2. splits every measure equally over the video's active claims as of the day (the
@@ -11,9 +10,10 @@ stored), the batch step:
 4. audits the tenant-day against the caller's total.
 
 Batch and speed loads write the same daily table, and the last writer of a tenant-day
-wins. A payload is complete for its tenant-day (its parts arrive together) and carries
-a sequence number, so replaying a batch rewrites the same partitions; there is no
-watermark, because a late restatement must still replace its day.
+wins. A payload is complete for its tenant-day and carries a sequence number. Its parts
+may arrive over several batches: each batch lands its parts, and the tenant-day is built
+from all landed parts of the newest payload. Replaying a batch rewrites the same
+partitions; there is no watermark, because a late restatement must still replace its day.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def active_claims_for_days(claims: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def speed_layer_batch(payloads: DataFrame, claims: DataFrame, asset_snapshots: DataFrame,
-                      max_quota: float = 1000.0, threshold: float = 0.01) -> DataFrame:
+                      threshold: float = 0.01) -> DataFrame:
     """Attributed rows plus channel remainder rows for the newest payload of each tenant-day."""
     current = newest_payloads(payloads)
     rows = scan_metric_payload(current)
@@ -74,7 +74,7 @@ def speed_layer_batch(payloads: DataFrame, claims: DataFrame, asset_snapshots: D
                            .otherwise(F.greatest(F.col("total_revenue") - F.col("ad_revenue") - F.col("red_revenue"),
                                                  F.lit(0))).alias("quota"))
     rows = rows.withColumn("channel_id", P.uc_prefix("channel_id"))
-    capped = cap_transaction_revenue(rows, quotas, max_quota, order=("part", "pos"))
+    capped = cap_transaction_revenue(rows, quotas, order=("part", "pos"))
     capped = capped.withColumn("estimated_partner_revenue",
                                (F.col("estimated_partner_revenue") - F.col("estimated_partner_transaction_revenue")
                                 + F.col("capped_transaction_revenue")).cast(P.MONEY_SUM)) \
@@ -144,32 +144,26 @@ def audit_speed_layer(attributed: DataFrame, payloads: DataFrame, threshold: flo
 
 
 def apply_payloads(batch: DataFrame, batch_id: int, claims: DataFrame, asset_snapshots: DataFrame,
-                   sink: str, manifest: str) -> None:
-    """Replace each tenant-day whose newest payload in the batch is at least as new as the stored one."""
-    from rightsflow.streaming.daily_revenue import _exists
-    spark = batch.sparkSession
-    current = newest_payloads(batch)
-    seqs = current.select("cms_id", P.parse_day("day").alias("day"), "seq").distinct()
-    if _exists(spark, manifest):
-        stored = spark.read.parquet(manifest).select("cms_id", "day", F.col("seq").alias("_stored"))
-        seqs = seqs.join(stored, ["cms_id", "day"], "left").where(
-            F.col("_stored").isNull() | (F.col("seq") >= F.col("_stored"))).drop("_stored")
-    pending = f"{manifest}_pending/{int(batch_id)}"
-    seqs.write.mode("overwrite").parquet(pending)
-    seqs = spark.read.parquet(pending)
-    chosen = current.withColumn("_day", P.parse_day("day")).join(
-        seqs.withColumnRenamed("day", "_day"), ["cms_id", "_day", "seq"], "left_semi").drop("_day")
-    out = speed_layer_batch(chosen, claims, asset_snapshots)
+                   sink: str, landed: str) -> None:
+    """Land one batch of payload parts, and rebuild and audit the tenant-days that it touches."""
+    parts = batch.withColumn("_day", P.parse_day("day")).withColumn("_batch", F.lit(int(batch_id)))
+    replace_partitions(parts, landed, ["_batch"], ["_day", "cms_id"])
+    so_far = batch.sparkSession.read.parquet(landed)
+    touched = so_far.where(F.col("_batch") == int(batch_id)).select("cms_id", "_day").distinct()
+    current = newest_payloads(so_far.join(touched, ["cms_id", "_day"], "left_semi").select(*batch.columns))
+    out = speed_layer_batch(current, claims, asset_snapshots)
     replace_partitions(out, sink, ["cms_id", "day"], ["video_id"])
-    replace_partitions(seqs, manifest, ["cms_id", "day"])
+    days = touched.withColumnRenamed("_day", "day")
+    written = batch.sparkSession.read.parquet(sink).join(days, ["cms_id", "day"], "left_semi")
+    replace_partitions(audit_speed_layer(written, current), f"{sink.rstrip('/')}_audit", ["cms_id", "day"])
 
 
 def start_speed_layer(spark: SparkSession, payload_dir: str, claims: DataFrame, asset_snapshots: DataFrame,
-                      sink: str, checkpoint: str, available_now: bool = True):
+                      sink: str, checkpoint: str, available_now: bool = True, max_files: int = 64):
     """Stream JSON payload files from ``payload_dir`` into the daily table at ``sink``."""
-    manifest = sink.rstrip("/") + "_payloads"
-    stream = spark.readStream.schema(PAYLOAD_SCHEMA).option("maxFilesPerTrigger", 64).json(payload_dir)
+    landed = sink.rstrip("/") + "_landed"
+    stream = spark.readStream.schema(PAYLOAD_SCHEMA).option("maxFilesPerTrigger", max_files).json(payload_dir)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: apply_payloads(df, batch_id, claims, asset_snapshots, sink, manifest)))
+              .foreachBatch(lambda df, batch_id: apply_payloads(df, batch_id, claims, asset_snapshots, sink, landed)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -1,6 +1,9 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from rightsflow.functions.versions import latest_deliveries
 from rightsflow.operators import attribution as A
 from rightsflow.sources.tables import Tables
 from tests.cases import FOLDERS, check
@@ -31,7 +34,6 @@ def test_revenue_weights_sum_to_one(spark, sf_dir):
 
 
 def test_weighted_attribution_conserves_money(spark, sf_dir):
-    from rightsflow.functions.versions import latest_deliveries
     t = Tables(spark, sf_dir)
     out = A.attribute_weighted_job(spark, sf_dir)
     rows = latest_deliveries(t.video_revenue_daily)
@@ -48,7 +50,7 @@ def test_cap_never_exceeds_quota(spark, sf_dir):
     quotas = A.channel_transaction_quotas(t.owner_revenue_daily)
     per = out.groupBy("cms_id", "day", "channel_id").agg(F.sum("capped_transaction_revenue").alias("used"))
     j = per.join(quotas, ["cms_id", "day", "channel_id"], "left").withColumn(
-        "q", F.when(F.col("quota") > 1000, 0).otherwise(F.coalesce("quota", F.lit(0))))
+        "q", F.coalesce("quota", F.lit(0)))
     assert j.where(F.col("used") > F.col("q") + F.lit(1e-9)).count() == 0
 
 
@@ -63,7 +65,7 @@ def test_cap_matches_sequential_loop(spark):
         quotas.append(("t", "2024-03-01", ch, q))
         for i in range(40):
             amt = Decimal(rng.randint(-300, 900)) / 100
-            rows.append(("t", "2024-03-01", ch, f"v{i // 7:03d}", f"a{i % 7}", "US", 1, amt))
+            rows.append(("t", "2024-03-01", ch, f"v{i // 7:03d}", f"a{i % 7}" if i % 7 else None, "US", 1, amt))
     schema = ("cms_id string, day string, channel_id string, video_id string, asset_id string, country string, "
               "delivery_id int, estimated_partner_transaction_revenue decimal(18,10)")
     df = spark.createDataFrame(rows, schema).withColumn("day", F.to_date("day"))
@@ -72,9 +74,32 @@ def test_cap_matches_sequential_loop(spark):
     got = {(r.channel_id, r.video_id, r.asset_id): r.capped_transaction_revenue
            for r in A.cap_transaction_revenue(df, qdf).collect()}
     for cms, day, ch, q in quotas:
-        remaining = q if q <= 1000 else Decimal(0)
-        for r in sorted([r for r in rows if r[2] == ch], key=lambda r: (r[3], r[4])):
+        remaining = q
+        for r in sorted([r for r in rows if r[2] == ch], key=lambda r: (r[3], r[4] or "")):
             amt = r[7]
             take = min(amt, remaining) if remaining > 0 else Decimal(0)
             remaining -= take if remaining > 0 else 0
             assert got[(ch, r[3], r[4])] == take, (ch, r[3], r[4], got[(ch, r[3], r[4])], take)
+
+
+def test_cap_returns_every_row(spark, sf_dir):
+    rows = latest_deliveries(Tables(spark, sf_dir).video_revenue_daily)
+    quotas = rows.groupBy("cms_id", "day", "channel_id").agg(F.sum("estimated_partner_transaction_revenue").alias("quota"))
+    assert A.cap_transaction_revenue(rows, quotas).count() == rows.count()
+
+
+def test_asset_residuals_reach_the_claims_of_the_last_snapshot(spark):
+    owner = spark.createDataFrame([("t", "a1", "2024-03-05", 10.0), ("t", "a2", "2024-03-05", 4.0), ("t", "a1", "2024-02-01", 3.0)],
+                                  "cms_id string, asset_id string, day string, total double").select(
+        F.lit("asset").alias("report_level"), "cms_id", F.to_date("day").alias("day"), "asset_id", F.lit("UCx").alias("channel_id"),
+        *[F.col("total").cast("decimal(18,10)").alias(c) for c in ("total_revenue", "ad_revenue")],
+        *[F.lit(0).cast("decimal(18,10)").alias(c) for c in ("red_revenue", "transaction_revenue")])
+    # Made-up claims: two on the asset in its last snapshot before the day, one only later.
+    claims = spark.createDataFrame([("2024-03-01", "c1", "v1", 30), ("2024-03-01", "c2", "v2", 10), ("2024-03-09", "c3", "v3", 99)],
+                                   "snapshot_day string, claim_id string, video_id string, views long").select(
+        F.to_date("snapshot_day").alias("snapshot_day"), F.lit("t").alias("cms_id"), "claim_id", F.lit("ACTIVE").alias("claim_status"), "video_id",
+        F.lit("a1").alias("asset_id"), F.lit("UCx").alias("channel_id"), F.lit("UGC").alias("content_type"), F.lit("").alias("claim_type"),
+        F.lit("").alias("policy"), F.lit("").alias("claim_origin"), "views", F.to_timestamp("snapshot_day").alias("ingested_at"))
+    revenue = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).video_revenue_daily.limit(0)
+    got = {(str(r.day), r.asset_id, r.video_id): float(r.total_revenue) for r in A.allocate_asset_residuals(owner, revenue, claims).collect()}
+    assert got == {("2024-03-05", "a1", "v1"): 7.5, ("2024-03-05", "a1", "v2"): 2.5, ("2024-03-05", "a2", ""): 4.0, ("2024-02-01", "a1", ""): 3.0}

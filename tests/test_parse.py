@@ -65,3 +65,11 @@ def test_rules_match_python(spark, rows):
         assert r.v == py_count(v), v
         assert r.m == py_money(m), m
         assert r.c == py_uc(c), c
+
+
+def test_money_out_of_range_stops_the_query(spark):
+    import pytest
+    df = spark.createDataFrame([("99999999.5",), ("123456789.5",)], "m string")
+    assert [r[0] for r in df.select(P.money_is_valid("m")).collect()] == [True, False]
+    with pytest.raises(Exception, match="amount of money out of range"):
+        df.select(P.parse_money("m")).collect()

@@ -69,3 +69,20 @@ def test_rollup_stream_equals_batch_after_restart(spark, sf_dir, scratch):
 
 def test_rollup_stream_job_matches_batch(spark, sf_dir):
     _same(rollups.stream_rollups_job(spark, sf_dir), rollup_daily_summary(Tables(spark, sf_dir).ads_lines))
+
+
+def test_a_delivery_spread_over_files_and_batches_is_kept_whole(spark, small_dir, scratch):
+    revenue = Tables(spark, small_dir).video_revenue_daily
+    source, sink, ckpt = (os.path.join(scratch, x) for x in ("incoming", "current", "ckpt"))
+    for part in revenue.randomSplit([0.5, 0.5], 1):  # the job is stopped and restarted between the halves
+        part.repartition(10).write.mode("append").parquet(source)
+        daily_revenue.start_daily_revenue_stream(spark, source, revenue.schema, sink, ckpt, max_files=5).awaitTermination()
+    assert daily_revenue.read_current(spark, sink).count() == latest_deliveries(revenue).count()
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    t.video_revenue_daily.repartition(3).write.parquet(os.path.join(scratch, "video_revenue_daily.parquet"))
+    t.ads_lines.repartition(3).write.parquet(os.path.join(scratch, "ads_lines.parquet"))
+    assert daily_revenue.stream_daily_revenue_job(spark, scratch).count() == latest_deliveries(t.video_revenue_daily).count()
+    assert rollups.stream_rollups_job(spark, scratch).count() == rollup_daily_summary(t.ads_lines).count()
