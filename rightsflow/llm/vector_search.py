@@ -31,7 +31,7 @@ from rightsflow.sources.tables import Tables
 SCALE = 1024
 BLOCK_QUERIES = 20_000
 SEGMENTS = (1, 4, 16)
-PAIRS_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 100_000
 QUERY_EVERY = 100
 
 HITS = "query_id long, vec_id long, score long"
