@@ -129,6 +129,14 @@ def nonempty(c) -> Column:
     return F.nullif(text(c), F.lit(""))
 
 
+def spread_key(c, *row) -> Column:
+    """A key to join on: the value, or for empty ones a text that no id equals, made from ``row``.
+
+    Rows without a key then spread over all tasks of the join instead of meeting in one.
+    """
+    return F.coalesce(nonempty(c), F.concat(F.lit("\0"), F.xxhash64(*row).cast("string")))
+
+
 def greatest_nonblank(c) -> Column:
     """Aggregate: greatest trimmed non-blank value, else ''."""
     return F.coalesce(F.max(nonblank(c)), F.lit(""))

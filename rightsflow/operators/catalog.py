@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from rightsflow.functions import parse as P
 from rightsflow.functions.versions import latest_rows, newest_only
+from rightsflow.sources.partitions import land
+from rightsflow.sources.staging import stage
 from rightsflow.sources.tables import Tables
 
 ASSET_ATTRIBUTES = ["asset_title", "artist", "album", "label", "isrc", "upc", "grid", "custom_id", "genre",
@@ -148,27 +150,27 @@ def collapse_video_summary_job(spark, base_dir: str) -> DataFrame:
 
 
 def load_asset_metadata_job(spark, base_dir: str) -> DataFrame:
-    return load_asset_metadata(Tables(spark, base_dir).asset_snapshots)
+    return land(load_asset_metadata(Tables(spark, base_dir).asset_snapshots), "asset_metadata", ["cms_id", "snapshot_day"])
 
 
 def load_video_metadata_job(spark, base_dir: str) -> DataFrame:
-    return load_video_metadata(Tables(spark, base_dir).video_snapshots)
+    return land(load_video_metadata(Tables(spark, base_dir).video_snapshots), "video_metadata", ["cms_id", "snapshot_day"])
 
 
 def load_claims_daily_job(spark, base_dir: str) -> DataFrame:
-    return load_claims_daily(Tables(spark, base_dir).claim_snapshots)
+    return land(load_claims_daily(Tables(spark, base_dir).claim_snapshots), "claims_daily", ["cms_id", "snapshot_day"])
 
 
 def load_device_views_job(spark, base_dir: str) -> DataFrame:
-    return load_device_views(Tables(spark, base_dir).device_views_daily)
+    return land(load_device_views(Tables(spark, base_dir).device_views_daily), "device_views", ["cms_id", "day"])
 
 
 def load_tax_rates_job(spark, base_dir: str) -> DataFrame:
-    return load_tax_rates(Tables(spark, base_dir).tax_rates)
+    return land(load_tax_rates(Tables(spark, base_dir).tax_rates), "tax_rates", ["cms_id", "upload_month"])
 
 
 def upsert_channel_labels_job(spark, base_dir: str) -> DataFrame:
-    return upsert_channel_labels(Tables(spark, base_dir).channel_labels)
+    return stage(upsert_channel_labels(Tables(spark, base_dir).channel_labels), "channel_labels")
 
 
 # --- reference SQL ---------------------------------------------------------------------

@@ -1,8 +1,8 @@
 """Corrections of loaded statement lines: label reconciliation, label fixes, manual mappings.
 
 Each correction is a left join from the lines to a key-unique mapping and returns the
-corrected rows, never extra copies, so row counts and money are unchanged. The write
-side (``rightsflow.sources.partitions``) rewrites only the periods that changed.
+corrected rows, never extra copies, so row counts and money are unchanged. The jobs
+land the lines as delivered and rewrite only the tenant-months that a correction changes.
 """
 
 from __future__ import annotations
@@ -16,7 +16,11 @@ from rightsflow.functions import parse as P
 from rightsflow.operators.catalog import upsert_channel_labels
 from rightsflow.operators.conform import for_month
 from rightsflow.operators.reports import DEFAULT_MONTH
+from rightsflow.sources.partitions import replace_periods, rewrite_changed
 from rightsflow.sources.tables import Tables
+from rightsflow.streaming.common import new_run_folder
+
+TENANT_MONTH = ["cms_id", "upload_month"]
 
 
 def reconcile_labels(ads: DataFrame, channel_labels: DataFrame, month: int = DEFAULT_MONTH) -> DataFrame:
@@ -50,6 +54,14 @@ def _reject_duplicates(keys: Sequence[str], what: str) -> None:
         raise ValueError(f"duplicate {what}: {sorted(dup)[:10]}")
 
 
+def _one_per_id(mappings: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """The mappings; the job fails if an id has several."""
+    row = F.struct(*values)
+    repeated = F.raise_error(F.concat(F.lit(f"duplicate {key}: "), F.col(key)))
+    one = mappings.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.max(row).alias("_row"))
+    return one.select(key, F.when(F.col("_n") > 1, repeated).otherwise(F.col("_row")).alias("_row")).select(key, "_row.*")
+
+
 def default_label_corrections(ads: DataFrame, month: int = DEFAULT_MONTH, n: int = 5,
                               label: str = "Corrected Label") -> DataFrame:
     """The ``n`` smallest non-empty asset ids of the month, each with ``label``."""
@@ -71,7 +83,7 @@ def correct_labels(ads: DataFrame, corrections=None, month: int = DEFAULT_MONTH)
         corrections = list(corrections)
         _reject_duplicates([a for a, _ in corrections], "asset ids in corrections")
         corrections = _mapping_frame(spark, corrections, "asset_id string, label string")
-    fixes = F.broadcast(corrections.select(F.col("asset_id").alias("_asset"), F.col("label").alias("_fix")))
+    fixes = _one_per_id(corrections.select(F.col("asset_id").alias("_asset"), F.col("label").alias("_fix")), "_asset", ["_fix"])
     lines = for_month(ads, month)
     j = lines.join(fixes, lines["asset_id"] == fixes["_asset"], "left")
     hit = F.col("_fix").isNotNull()
@@ -91,11 +103,17 @@ def default_resolutions(subs: DataFrame, n: int = 10) -> DataFrame:
 
 
 def apply_resolutions(subs: DataFrame, mappings=None) -> DataFrame:
+    """Premium lines of all months with manual mappings applied; see ``resolve_lines``."""
+    return resolve_lines(subs, mappings).drop("resolved")
+
+
+def resolve_lines(subs: DataFrame, mappings=None) -> DataFrame:
     """Apply manual mappings to all months of premium lines.
 
     A line matches on its asset id, or its video id when it has no asset. A match always
     sets ``asset_labels``; the artist only when the mapping supplies one. ``mappings`` is
     a list of ``(resolve_id, asset_label, artist)`` or a DataFrame; repeated ids are rejected.
+    ``resolved`` tells whether a mapping matched.
     """
     spark = subs.sparkSession
     if mappings is None:
@@ -104,14 +122,15 @@ def apply_resolutions(subs: DataFrame, mappings=None) -> DataFrame:
         mappings = list(mappings)
         _reject_duplicates([m[0] for m in mappings], "resolve ids in mappings")
         mappings = _mapping_frame(spark, mappings, "resolve_id string, asset_label string, artist string")
-    m = mappings.select(F.col("resolve_id").alias("_rid"), F.col("asset_label").alias("_label"),
-                        F.col("artist").alias("_artist"))
+    m = _one_per_id(mappings.select(F.col("resolve_id").alias("_rid"), F.col("asset_label").alias("_label"),
+                                    F.col("artist").alias("_artist")), "_rid", ["_label", "_artist"])
     rid = F.when(P.nonempty("asset_id").isNotNull(), F.col("asset_id")).otherwise(F.col("video_id"))
     j = subs.withColumn("_rid", rid).join(m, "_rid", "left")
     hit = F.col("_label").isNotNull()
     return j.select("cms_id", "upload_month", "video_id", "asset_id",
                     F.when(hit, F.col("_label")).otherwise(F.col("asset_labels")).alias("asset_labels"),
-                    F.when(hit & (P.text("_artist") != ""), F.col("_artist")).otherwise(F.col("artist")).alias("artist"))
+                    F.when(hit & (P.text("_artist") != ""), F.col("_artist")).otherwise(F.col("artist")).alias("artist"),
+                    hit.alias("resolved"))
 
 
 STATEMENT_TABLES = ("ads_lines", "subscription_lines", "video_summary", "tax_rates")
@@ -150,7 +169,9 @@ def remaining_after_retraction(df: DataFrame, cms_id: str, month: int) -> DataFr
 
 def reconcile_labels_job(spark, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return reconcile_labels(t.ads_lines, t.channel_labels)
+    path = new_run_folder(spark, "tables/labelled_lines")
+    replace_periods(reconcile_labels(t.ads_lines, t.channel_labels.where("false")), path, TENANT_MONTH)
+    return rewrite_changed(reconcile_labels(t.ads_lines, t.channel_labels), F.col("reconciled"), path, TENANT_MONTH)
 
 
 def correct_labels_job(spark, base_dir: str) -> DataFrame:
@@ -158,7 +179,10 @@ def correct_labels_job(spark, base_dir: str) -> DataFrame:
 
 
 def apply_resolutions_job(spark, base_dir: str) -> DataFrame:
-    return apply_resolutions(Tables(spark, base_dir).subscription_lines)
+    subs = Tables(spark, base_dir).subscription_lines
+    path = new_run_folder(spark, "tables/resolved_lines")
+    replace_periods(subs.select(*TENANT_MONTH, "video_id", "asset_id", "asset_labels", "artist"), path, TENANT_MONTH)
+    return rewrite_changed(resolve_lines(subs), F.col("resolved"), path, TENANT_MONTH)
 
 
 def retract_period_job(spark, base_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from rightsflow.functions import parse as P
 from rightsflow.functions.versions import latest_deliveries, latest_rows
+from rightsflow.sources.partitions import replace_periods, rewrite_changed
 from rightsflow.sources.tables import Tables
+from rightsflow.streaming.common import new_run_folder
 
 DEFAULT_DAY = "2024-03-15"
 DEFAULT_MONTH = 202403
@@ -277,7 +279,7 @@ def repair_asset_mappings(revenue: DataFrame, video_snapshots: DataFrame, start=
                .groupBy("cms_id", "video_id")
                .agg(F.max(F.struct("snapshot_day", "asset_id")).getField("asset_id").alias("_catalog_asset")))
     needs = P.nonempty("asset_id").isNull() & P.nonempty("video_id").isNotNull()
-    keyed = rows.withColumn("_vkey", F.when(needs, F.col("video_id")))
+    keyed = rows.withColumn("_vkey", P.spread_key(F.when(needs, F.col("video_id")), "video_id", "country", "day"))
     j = keyed.join(catalog.withColumnRenamed("video_id", "_vkey"), ["cms_id", "_vkey"], "left")
     asset = (F.when(~needs, P.text("asset_id"))
              .when(F.col("_catalog_asset").isNotNull(), F.col("_catalog_asset"))
@@ -414,7 +416,12 @@ def apply_retention_job(spark, base_dir: str) -> DataFrame:
 
 def repair_asset_mappings_job(spark, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return repair_asset_mappings(t.video_revenue_daily, t.video_snapshots)
+    repaired = repair_asset_mappings(t.video_revenue_daily, t.video_snapshots)
+    path = new_run_folder(spark, "tables/repaired_revenue")
+    before = t.video_revenue_daily.where(F.col("day").between(_day("2024-01-01"), _day("2024-06-30")))
+    before = before.withColumns({"asset_id": P.text("asset_id"), "claim_origin": F.lit("")}).select(*repaired.columns)
+    replace_periods(before, path, ["cms_id", "day"])
+    return rewrite_changed(repaired, F.col("claim_origin") != "", path, ["cms_id", "day"])
 
 
 def latest_load_status_job(spark, base_dir: str) -> DataFrame:

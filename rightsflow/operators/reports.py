@@ -268,8 +268,8 @@ def revenue_by_territory(ads: DataFrame, subs: DataFrame, isrcs=None, asset_ids=
                          month: int = DEFAULT_MONTH, default_keys: int = 50) -> DataFrame:
     """Partner revenue buckets per country for chosen ISRCs or assets, plus a ``TOTAL`` row.
 
-    A line matching both lists counts once. Key lists are bounded (caller lists, or the
-    ``default_keys`` smallest keys of the month), so they are broadcast to the scan.
+    A line matching both lists counts once. Without lists, the ``default_keys`` smallest
+    keys of the month are taken.
     """
     a_m, s_m = for_month(ads, month), for_month(subs, month)
     if isrcs is None:
@@ -280,8 +280,7 @@ def revenue_by_territory(ads: DataFrame, subs: DataFrame, isrcs=None, asset_ids=
     def keyset(keys, column: str) -> DataFrame:
         spark = ads.sparkSession
         k = keys if isinstance(keys, DataFrame) else spark.createDataFrame([(x,) for x in keys], f"{column} string")
-        return F.broadcast(k.select(F.col(k.columns[0]).alias(column)).distinct()
-                           .withColumn(f"_m_{column}", F.lit(True)))
+        return k.select(F.col(k.columns[0]).alias(column)).distinct().withColumn(f"_m_{column}", F.lit(True))
 
     lines = _bucket_lines(ads, subs, month, ["isrc", "asset_id", "country"])
     lines = (lines.join(keyset(isrcs, "isrc"), "isrc", "left")

@@ -2,7 +2,7 @@
 
 All joins here are left joins from the statement lines to key-unique dimensions
 (dimensions are reduced to one row per key first), so the line count never changes.
-Blank keys are turned into nulls before joining, so they match nothing and cannot pile
+Lines with an empty key get one of their own that matches nothing, so they cannot pile
 up as one hot join key.
 """
 
@@ -15,7 +15,9 @@ from rightsflow.functions import parse as P
 from rightsflow.operators.catalog import collapse_summaries, latest_values, load_tax_rates
 from rightsflow.operators.conform import ADS_MONEY_COLUMNS, for_month
 from rightsflow.operators.reports import DEFAULT_MONTH, key_filter, smallest_keys
+from rightsflow.sources.partitions import land
 from rightsflow.sources.tables import Tables
+from rightsflow.streaming.common import new_run_folder
 
 DEFAULT_TAX_RATE = 10
 
@@ -60,7 +62,8 @@ def enrich_ads(lines: DataFrame, video_summary: DataFrame, asset_snapshots: Data
         "cms_id", F.col("video_id").alias("_video_key"),
         *[F.col(c).alias(f"_s_{c}") for c in ("video_title", "channel_display_name", "category", "uploader",
                                                "video_duration_sec")])
-    keyed = lines.withColumn("_asset_key", P.nonempty("asset_id")).withColumn("_video_key", P.nonempty("video_id"))
+    keyed = lines.withColumns({"_asset_key": P.spread_key("asset_id", "video_id", "country", "day", "partner_rev_total"),
+                               "_video_key": P.spread_key("video_id", "asset_id", "country", "day", "partner_rev_total")})
     joined = (keyed.join(assets, ["cms_id", "_asset_key"], "left")
               .join(summary, ["cms_id", "_video_key"], "left")
               .join(videos, ["cms_id", "_video_key"], "left"))
@@ -210,9 +213,15 @@ def export_statement_lines(ads: DataFrame, isrcs=None, month: int = DEFAULT_MONT
     return lines.where(P.is_adjustment("adjustment_type") == F.lit(want_adj))
 
 
-def write_csv_export(lines: DataFrame, path: str) -> None:
-    """Write lines as headed CSV files under ``path`` (a new folder)."""
-    lines.write.mode("errorifexists").option("header", True).csv(path)
+#: Quotes are doubled and spaces kept, so that texts read back as they were; nulls are bare, empty texts quoted.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv_export(lines: DataFrame, path: str) -> DataFrame:
+    """Write lines as headed CSV files under ``path`` (a new folder) and return them read back."""
+    lines.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    # Any text that no value equals: with the default '', quoted empty texts would become null too.
+    return lines.sparkSession.read.schema(lines.schema).options(**CSV_OPTIONS, multiLine=True, nullValue="\0").csv(path)
 
 
 def diff_statement(ads: DataFrame, video_summary: DataFrame, month: int = DEFAULT_MONTH) -> DataFrame:
@@ -271,11 +280,15 @@ def enrich_ads_statement_job(spark, base_dir: str) -> DataFrame:
 
 def load_ads_statement_job(spark, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return load_ads_statement(t.ads_lines, t.tax_rates)
+    return land(load_ads_statement(t.ads_lines, t.tax_rates), "ads_facts", ["cms_id", "upload_month"])
 
 
 def conform_ads_lines_job(spark, base_dir: str) -> DataFrame:
-    return conform_ads_lines(Tables(spark, base_dir).ads_lines)
+    """All lines with their reason, landed; rejected lines and counts per file and reason stand beside them."""
+    lines = land(conform_ads_lines(Tables(spark, base_dir).ads_lines), "conformed_lines", ["cms_id", "upload_month"])
+    land(lines.where("reason <> ''"), "quarantined_lines", ["cms_id", "upload_month"])
+    land(quarantine_counts(lines), "conformed_counts", ["cms_id", "upload_month"])
+    return lines
 
 
 def unified_revenue_job(spark, base_dir: str) -> DataFrame:
@@ -289,7 +302,8 @@ def statement_totals_job(spark, base_dir: str) -> DataFrame:
 
 
 def export_statement_lines_job(spark, base_dir: str) -> DataFrame:
-    return export_statement_lines(Tables(spark, base_dir).ads_lines).select(*EXPORT_COLUMNS)
+    lines = export_statement_lines(Tables(spark, base_dir).ads_lines).select(*EXPORT_COLUMNS)
+    return write_csv_export(lines, new_run_folder(spark, "exports/statement_lines"))
 
 
 def diff_statement_job(spark, base_dir: str) -> DataFrame:

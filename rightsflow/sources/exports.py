@@ -54,7 +54,7 @@ def settlement_statement(frozen: DataFrame, settlement_id, recipient_id) -> Data
     rows = frozen
     for col, val in (("settlement_id", settlement_id), ("recipient_id", recipient_id)):
         if isinstance(val, DataFrame):
-            rows = rows.join(F.broadcast(val.select(col).distinct()), col, "left_semi")
+            rows = rows.join(val.select(col).distinct(), col, "left_semi")
         else:
             rows = rows.where(F.col(col) == val)
     return rows.orderBy(F.col("net_revenue_idr").desc(), "isrc", "asset_id", "channel_id")
@@ -65,7 +65,7 @@ def tenant_views(spark: SparkSession, tables: Mapping[str, DataFrame], cms_id) -
     names = []
     for name, df in tables.items():
         if isinstance(cms_id, DataFrame):
-            scoped = df.join(F.broadcast(cms_id.select("cms_id").distinct()), "cms_id", "left_semi")
+            scoped = df.join(cms_id.select("cms_id").distinct(), "cms_id", "left_semi")
         else:
             scoped = df.where(F.col("cms_id") == cms_id)
         scoped.createOrReplaceTempView(name)

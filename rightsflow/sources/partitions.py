@@ -12,9 +12,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rightsflow.streaming.common import new_run_folder
+
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
                        sort_cols: Sequence[str] = ()) -> None:
@@ -32,6 +34,38 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
      .partitionBy(*partition_cols).parquet(path))
 
 
+def replace_periods(df: DataFrame, path: str, period_cols: Sequence[str]) -> DataFrame:
+    """Replace the periods of ``df`` in the table at ``path`` and return the whole table read back.
+
+    Folders are named by copies of the period columns, so the columns themselves stay in
+    the files with their types, nulls and empty texts. Null and empty values share a period.
+    """
+    folders = [f"{c}_period" for c in period_cols]
+    replace_partitions(df.withColumns({f: F.col(c).cast("string") for f, c in zip(folders, period_cols, strict=True)}),
+                       path, folders)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def rewrite_changed(corrected: DataFrame, changed: Column, path: str, period_cols: Sequence[str]) -> DataFrame:
+    """Replace only those periods of the table at ``path`` that hold a ``changed`` row of ``corrected``.
+
+    ``corrected`` holds all rows of its periods and is not read from ``path``. Its columns
+    beyond the table's serve ``changed`` only. Returns the whole table read back.
+    """
+    spark = corrected.sparkSession
+    columns = [c for c in spark.read.parquet(path).columns if c in corrected.columns]
+    keys = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"_{c}") for c in period_cols]
+    names = [f"_{c}" for c in period_cols]
+    periods = corrected.where(changed).select(*keys).distinct()
+    rows = corrected.select("*", *keys).join(periods, names, "left_semi")
+    return replace_periods(rows.select(*columns), path, period_cols)
+
+
+def land(df: DataFrame, name: str, period_cols: Sequence[str]) -> DataFrame:
+    """Write ``df`` as a new table of periods under the shared root and return it read back."""
+    return replace_periods(df, new_run_folder(df.sparkSession, f"tables/{name}"), period_cols)
+
+
 def _literal(value) -> str:
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -58,14 +92,3 @@ def retract_partitions(spark: SparkSession, path: str, partition_cols: Sequence[
     finally:
         # The table is external: dropping it removes only the catalog entry.
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def changed_periods(before: DataFrame, after: DataFrame, period_cols: Sequence[str]) -> DataFrame:
-    """Periods whose rows differ between two versions of a table (for partial rewrites)."""
-    cols = before.columns
-    diff = before.select(*cols).exceptAll(after.select(*cols)).union(after.select(*cols).exceptAll(before.select(*cols)))
-    return diff.select(*period_cols).distinct()
-
-
-def periods_of(df: DataFrame, period_cols: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in period_cols]).distinct()
