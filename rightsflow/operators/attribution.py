@@ -199,7 +199,8 @@ def attribute_weighted(revenue: DataFrame, claims: DataFrame, owner_revenue: Dat
                        current: bool = False, deduped_claims: DataFrame | None = None) -> DataFrame:
     """Attribute each day's video rows to assets.
 
-    Rows that name an asset keep it with weight 1. Rows without one fan out to every
+    Rows that name an asset keep it with weight 1 and carry the attributes of the video's
+    claim on that asset. Rows without one fan out to every
     claim of the video, scaled by ``claim_revenue_weights``; a video with no claim goes
     to its catalog asset (``Video Match``) or to ``UNCLAIMED_VIDEO``. Money and counters
     are multiplied by the weight (counters rounded half to even per row); CPMs are kept.
@@ -236,10 +237,13 @@ def attribute_weighted(revenue: DataFrame, claims: DataFrame, owner_revenue: Dat
         F.coalesce("_claim_type", F.when(known, F.lit("Audio")).otherwise(F.lit("Unclaimed"))).alias("claim_type"),
         F.coalesce(F.nullif(P.text("_policy"), F.lit("")), F.when(known, F.lit("Monetize")).otherwise(F.lit("Unclaimed"))).alias("policy"),
         F.coalesce("_claim_origin", F.when(known, F.lit("Video Match")).otherwise(F.lit("Unclaimed"))).alias("claim_origin"))
-    direct = direct.select(*rows.columns, F.lit(1.0).alias("weight"), F.col("channel_id").alias("claim_channel_id"),
-                           F.col("uploader_type").alias("claim_content_type"), F.lit("Sound Recording").alias("asset_type"),
-                           F.lit("Audio").alias("claim_type"), F.lit("Monetize").alias("policy"),
-                           F.lit("Direct").alias("claim_origin"))
+    direct = direct.join(deduped, ["cms_id", "video_id", "asset_id"], "left").select(
+        *rows.columns, F.lit(1.0).alias("weight"),
+        F.coalesce(P.nonempty("_claim_channel"), F.col("channel_id")).alias("claim_channel_id"),
+        # Without a claim of its own the row counts as a user's upload, credited to the asset's partner.
+        F.coalesce(P.nonempty("_claim_content_type"), F.lit("UGC")).alias("claim_content_type"),
+        F.lit("Sound Recording").alias("asset_type"), P.text("_claim_type").alias("claim_type"),
+        P.text("_policy").alias("policy"), P.text("_claim_origin").alias("claim_origin"))
     out = direct.unionByName(fanned)
     w = F.col("weight").cast(WEIGHT)
     money = ["estimated_partner_revenue", "estimated_partner_ad_revenue", "estimated_partner_ad_auction_revenue",
@@ -298,11 +302,12 @@ def cap_transaction_revenue(rows: DataFrame, quotas: DataFrame, excluded_channel
 
 
 def impute_engagement(revenue: DataFrame, device_views: DataFrame, interactions: DataFrame | None = None) -> DataFrame:
-    """Fill watch time, view duration and (given an interactions feed) interaction counts.
+    """Fill zero watch time, view duration and (given an interactions feed) interaction counts.
 
     Per video-day ``s = row views / sum of row views`` (a zero sum counts as 1). Watch
     minutes become device seconds / 60 × s, average duration device seconds / device
-    views; interaction counts become round(video total × s), half to even.
+    views; interaction counts become round(video total × s), half to even. Values that the
+    rows have already, other than 0, stay.
     """
     from rightsflow.operators.catalog import device_watch_seconds
     rows = latest_deliveries(revenue)
@@ -315,15 +320,21 @@ def impute_engagement(revenue: DataFrame, device_views: DataFrame, interactions:
     j = rows.join(tot, key).join(dev, key, "left")
     s = F.col("_own").cast("double") / F.when(F.col("_sum") == 0, F.lit(1)).otherwise(F.col("_sum")).cast("double")
     j = j.withColumn("_share", s)
-    out = j.withColumn("watch_time_minutes", F.coalesce(F.col("_ds"), F.lit(0)) / 60.0 * F.col("_share")) \
-           .withColumn("average_view_duration_sec",
-                       F.when(F.col("_dv") > 0, F.col("_ds").cast("double") / F.col("_dv")).otherwise(F.lit(0.0)))
+
+    def fill(c: str, value: Column) -> Column:
+        return F.when(F.col(c) != 0, F.col(c)).otherwise(value) if c in revenue.columns else value
+
+    out = j.withColumns({
+        "watch_time_minutes": fill("watch_time_minutes", F.coalesce(F.col("_ds"), F.lit(0)) / 60.0 * F.col("_share")),
+        "average_view_duration_sec": fill("average_view_duration_sec", F.when(
+            F.col("_dv") > 0, F.col("_ds").cast("double") / F.col("_dv")).otherwise(F.lit(0.0)))})
     if interactions is not None:
         inter = interactions.groupBy(*key).agg(*[P.sum_count(c).alias(f"_i_{c}") for c in
                                                  ("likes", "dislikes", "comments", "shares")])
         out = out.join(inter, key, "left")
         for c in ("likes", "dislikes", "comments", "shares"):
-            out = out.withColumn(c, F.bround(F.coalesce(F.col(f"_i_{c}"), F.lit(0)) * F.col("_share"), 0).cast("bigint"))
+            share = F.bround(F.coalesce(F.col(f"_i_{c}"), F.lit(0)) * F.col("_share"), 0).cast("bigint")
+            out = out.withColumn(c, fill(c, share))
         out = out.drop(*[f"_i_{c}" for c in ("likes", "dislikes", "comments", "shares")])
     return out.drop("_own", "_sum", "_dv", "_ds").withColumnRenamed("_share", "view_share")
 
@@ -453,13 +464,6 @@ def cap_transaction_revenue_job(spark, base_dir: str) -> DataFrame:
         "estimated_partner_transaction_revenue", "capped_transaction_revenue")
 
 
-def impute_engagement_job(spark, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return impute_engagement(t.video_revenue_daily, t.device_views_daily).select(
-        "delivery_id", "cms_id", "day", "video_id", "asset_id", "country", "views", "view_share",
-        "watch_time_minutes", "average_view_duration_sec")
-
-
 def allocate_asset_residuals_job(spark, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return allocate_asset_residuals(t.owner_revenue_daily, t.video_revenue_daily, t.claim_snapshots)

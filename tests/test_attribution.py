@@ -1,4 +1,6 @@
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +105,33 @@ def test_asset_residuals_reach_the_claims_of_the_last_snapshot(spark):
     revenue = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).video_revenue_daily.limit(0)
     got = {(str(r.day), r.asset_id, r.video_id): float(r.total_revenue) for r in A.allocate_asset_residuals(owner, revenue, claims).collect()}
     assert got == {("2024-03-05", "a1", "v1"): 7.5, ("2024-03-05", "a1", "v2"): 2.5, ("2024-03-05", "a2", ""): 4.0, ("2024-02-01", "a1", ""): 3.0}
+
+
+def made(spark, like, *rows):
+    """Rows with the columns of ``like``: the given values, else null."""
+    return spark.createDataFrame([tuple(r.get(c) for c in like.columns) for r in rows], like.schema)
+
+
+def test_rows_that_name_an_asset_carry_its_claim(spark, small_dir):
+    t = Tables(spark, small_dir)
+    day = dt.date(2024, 3, 1)
+    row = dict(delivery_id=1, cms_id="c", day=day, channel_id="UCuploader", views=4, estimated_partner_revenue=Decimal(2))
+    revenue = made(spark, t.video_revenue_daily, row | dict(video_id="v1", asset_id="a"), row | dict(video_id="v2", asset_id="a"))
+    claims = made(spark, t.claim_snapshots, dict(
+        cms_id="c", snapshot_day=day, claim_id="k", claim_status="ACTIVE", video_id="v1", asset_id="a", channel_id="UCclaim",
+        content_type="PARTNER_UPLOADED", claim_type="AUDIOVISUAL", policy="Track", claim_origin="Audio match", views=1))
+    out = A.attribute_weighted(revenue, claims, t.owner_revenue_daily, t.video_snapshots, current=True)
+    got = {r.video_id: (r.claim_channel_id, r.claim_content_type, r.claim_type, r.policy, r.claim_origin, r.weight) for r in out.collect()}
+    assert got == {"v1": ("UCclaim", "PARTNER_UPLOADED", "AUDIOVISUAL", "Track", "Audio match", 1.0),
+                   "v2": ("UCuploader", "UGC", "", "", "", 1.0)}
+
+
+def test_engagement_fills_only_zeros(spark, small_dir):
+    t = Tables(spark, small_dir)
+    key = dict(cms_id="c", day=dt.date(2024, 3, 1), video_id="v")
+    revenue = made(spark, t.video_revenue_daily, *[key | dict(delivery_id=1, country=c, views=n) for c, n in (("US", 3), ("ID", 1))])
+    revenue = revenue.withColumn("likes", F.when(F.col("country") == "ID", 7).otherwise(0).cast("long"))
+    devices = made(spark, t.device_views_daily, key | dict(views=4, watch_time_seconds=240))
+    feed = spark.createDataFrame([("c", key["day"], "v", 8, 0, 4, 0)], "cms_id string, day date, video_id string, likes long, dislikes long, comments long, shares long")
+    got = {r.country: (r.likes, r.comments, r.shares, r.watch_time_minutes) for r in A.impute_engagement(revenue, devices, feed).collect()}
+    assert got == {"US": (6, 3, 0, 3.0), "ID": (7, 1, 0, 1.0)}
