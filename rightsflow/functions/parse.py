@@ -68,10 +68,16 @@ def parse_count(c) -> Column:
     return F.coalesce(parse_count_or_null(c), F.lit(0).cast("bigint"))
 
 
+def money_is_number(c) -> Column:
+    """True when the text is blank or null, or an optionally signed decimal number."""
+    t = F.trim(text(c))
+    return (t == "") | t.rlike(DECIMAL_RE)
+
+
 def money_is_valid(c) -> Column:
     """True when the text is blank or null, or an optionally signed decimal number in range."""
     t = F.trim(text(c))
-    return (t == "") | (t.rlike(DECIMAL_RE) & t.try_cast(MONEY).isNotNull())
+    return money_is_number(c) & ((t == "") | t.try_cast(MONEY).isNotNull())
 
 
 def parse_money_or_null(c) -> Column:
@@ -91,6 +97,12 @@ def parse_money(c) -> Column:
     return F.coalesce(parse_money_or_null(c), F.lit(0).cast(MONEY))
 
 
+def parse_wide_money(c) -> Column:
+    """Money text of any size for sums, as ``decimal(28,10)``; blank, null and junk are 0."""
+    t = F.trim(text(c))
+    return F.coalesce(F.when(t.rlike(DECIMAL_RE), t.cast(MONEY_SUM)), F.lit(0).cast(MONEY_SUM))
+
+
 def parse_rate(c) -> Column:
     """A percent rate text; blank or junk is 0."""
     t = F.trim(text(c))

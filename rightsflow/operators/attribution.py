@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rightsflow.functions import parse as P
 from rightsflow.functions.versions import latest_deliveries, latest_rows
 from rightsflow.operators.daily import COMPONENTS, DEFAULT_DAY, UNCLAIMED_VIDEO, _day
+from rightsflow.sources.partitions import land
 from rightsflow.sources.tables import Tables
 
 UNKNOWN_ASSET_PREFIX = "Unknown Asset - "
@@ -256,6 +257,36 @@ def attribute_weighted(revenue: DataFrame, claims: DataFrame, owner_revenue: Dat
           for c in out.columns])
 
 
+def attribute_direct(revenue: DataFrame, claims: DataFrame, asset_snapshots: DataFrame) -> DataFrame:
+    """Daily rows that name an asset, with their claim's attributes and owner channel; money unchanged.
+
+    A video's claims are the reported ones and, for other assets, the inferred ones. Rows of
+    user uploads, or without a known content type, are credited to the channel of the asset's
+    latest partner upload.
+    """
+    reported = dedupe_claims(claims).select("cms_id", "video_id", "asset_id", F.col("channel_id").alias("claim_channel"),
+                                            "content_type", "claim_type", "claim_status", "policy", "claim_origin")
+    pair = ["cms_id", "video_id", "asset_id"]
+    inferred = infer_claims(asset_snapshots, revenue).drop("snapshot_day").join(reported, pair, "left_anti")
+    all_claims = reported.unionByName(inferred, allowMissingColumns=True)
+    per_video = all_claims.groupBy("cms_id", "video_id").agg(F.count(F.lit(1)).alias("n_claims"))
+    uploads = claims.where((F.col("content_type") == "PARTNER_UPLOADED") & P.nonempty("channel_id").isNotNull())
+    partners = latest_rows(uploads, ["cms_id", "asset_id"], ["ingested_at", "channel_id"], ["channel_id"]).withColumnRenamed(
+        "channel_id", "partner_channel")
+
+    rows = latest_deliveries(revenue).where(P.nonempty("asset_id").isNotNull()).select(
+        "cms_id", "day", "video_id", "asset_id", "country", "channel_id", F.col("estimated_partner_revenue").alias("revenue"))
+    j = (rows.join(all_claims, pair, "left").join(per_video, ["cms_id", "video_id"], "left")
+         .join(partners, ["cms_id", "asset_id"], "left")
+         .withColumn("channel_id", F.coalesce(P.nonempty("claim_channel"), "channel_id")))
+    credit_partner = P.nonempty("content_type").isNull() | F.col("content_type").contains("UGC")
+    return j.select(
+        "cms_id", "day", "video_id", "asset_id", "country", "channel_id",
+        F.when(credit_partner, F.coalesce("partner_channel", "channel_id")).otherwise(F.col("channel_id")).alias("owner_channel_id"),
+        *[P.text(c).alias(c) for c in ("content_type", "claim_type", "claim_status", "policy", "claim_origin")],
+        F.when(F.col("n_claims") > 1, "Yes").otherwise("No").alias("multiple_claims"), "revenue")
+
+
 def cap_transaction_revenue(rows: DataFrame, quotas: DataFrame, excluded_channels=(), order=("video_id", "asset_id", "country", "delivery_id")) -> DataFrame:
     """Rows draw down their channel-day's transaction quota in ``order``; the excess is cut.
 
@@ -447,6 +478,11 @@ def attribute_weighted_job(spark, base_dir: str) -> DataFrame:
                               deduped_claims=claims_once)
 
 
+def attribute_direct_job(spark, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return land(attribute_direct(t.video_revenue_daily, t.claim_snapshots, t.asset_snapshots), "direct_revenue", ["cms_id", "day"])
+
+
 def channel_transaction_quotas(owner_revenue: DataFrame) -> DataFrame:
     """Per channel-day quota: the reported transaction revenue, else total − ad − red (≥ 0)."""
     ch = owner_revenue.where(F.col("report_level") == "channel").groupBy("cms_id", "day", "channel_id").agg(
@@ -542,6 +578,25 @@ SELECT cms_id, day, video_id, asset_id, views::DOUBLE / n AS views,
   ((sign(units) * ((abs(units) * 2 + n) // (2 * n)))::DECIMAL(18,0) * 0.0000000001::DECIMAL(11,10))::DECIMAL(28,10) AS revenue
 FROM j"""
 
+ATTRIBUTE_DIRECT_SQL = f"""WITH d AS (SELECT cms_id, video_id, asset_id, channel_id, content_type, claim_type, claim_status, policy, claim_origin
+    FROM {_DEDUPED}),
+i AS ({INFER_CLAIMS_SQL}),
+c AS (SELECT * FROM d UNION ALL SELECT cms_id, video_id, asset_id, '', content_type, claim_type, '', '', claim_origin FROM i
+    WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.cms_id = i.cms_id AND d.video_id = i.video_id AND d.asset_id = i.asset_id)),
+n AS (SELECT cms_id, video_id, count(*) AS n FROM c GROUP BY ALL),
+p AS (SELECT cms_id, asset_id, arg_max(channel_id, (ingested_at, channel_id)) AS pc FROM claim_snapshots
+    WHERE content_type = 'PARTNER_UPLOADED' AND coalesce(channel_id, '') <> '' GROUP BY ALL),
+j AS (SELECT r.*, coalesce(nullif(c.channel_id, ''), r.channel_id) AS ch, coalesce(c.content_type, '') AS ct, c.claim_type, c.claim_status,
+    c.policy, c.claim_origin, n.n, p.pc
+  FROM {_LATEST} r LEFT JOIN c ON c.cms_id = r.cms_id AND c.video_id = r.video_id AND c.asset_id = r.asset_id
+  LEFT JOIN n ON n.cms_id = r.cms_id AND n.video_id = r.video_id LEFT JOIN p ON p.cms_id = r.cms_id AND p.asset_id = r.asset_id
+  WHERE coalesce(r.asset_id, '') <> '')
+SELECT cms_id, day, video_id, asset_id, country, ch AS channel_id,
+  CASE WHEN ct = '' OR contains(ct, 'UGC') THEN coalesce(pc, ch) ELSE ch END AS owner_channel_id, ct AS content_type,
+  coalesce(claim_type, '') AS claim_type, coalesce(claim_status, '') AS claim_status, coalesce(policy, '') AS policy,
+  coalesce(claim_origin, '') AS claim_origin, CASE WHEN n > 1 THEN 'Yes' ELSE 'No' END AS multiple_claims,
+  estimated_partner_revenue AS revenue FROM j"""
+
 VIDEO_UNIVERSE_SQL = """WITH e AS (SELECT DISTINCT cms_id, video_id FROM video_revenue_daily WHERE coalesce(video_id, '') <> ''),
 c AS (SELECT DISTINCT cms_id, video_id FROM claim_snapshots WHERE coalesce(video_id, '') <> '')
 SELECT cms_id, video_id, 'high' AS priority FROM e

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rightsflow.functions import parse as P
-from rightsflow.operators.catalog import upsert_channel_labels
+from rightsflow.operators.catalog import latest_asset_metadata, latest_video_metadata, upsert_channel_labels
 from rightsflow.operators.conform import for_month
 from rightsflow.operators.reports import DEFAULT_MONTH
 from rightsflow.sources.partitions import replace_periods, rewrite_changed
+from rightsflow.sources.staging import stage
 from rightsflow.sources.tables import Tables
 from rightsflow.streaming.common import new_run_folder
 
@@ -54,12 +55,13 @@ def _reject_duplicates(keys: Sequence[str], what: str) -> None:
         raise ValueError(f"duplicate {what}: {sorted(dup)[:10]}")
 
 
-def _one_per_id(mappings: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """The mappings; the job fails if an id has several."""
+def _one_per_id(mappings: DataFrame, key: str, values: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """The mappings; the job fails if an id has several (for the same values of ``within``)."""
     row = F.struct(*values)
+    keys = [*within, key]
     repeated = F.raise_error(F.concat(F.lit(f"duplicate {key}: "), F.col(key)))
-    one = mappings.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.max(row).alias("_row"))
-    return one.select(key, F.when(F.col("_n") > 1, repeated).otherwise(F.col("_row")).alias("_row")).select(key, "_row.*")
+    one = mappings.where(F.col(key).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max(row).alias("_row"))
+    return one.select(*keys, F.when(F.col("_n") > 1, repeated).otherwise(F.col("_row")).alias("_row")).select(*keys, "_row.*")
 
 
 def default_label_corrections(ads: DataFrame, month: int = DEFAULT_MONTH, n: int = 5,
@@ -133,6 +135,38 @@ def resolve_lines(subs: DataFrame, mappings=None) -> DataFrame:
                     hit.alias("resolved"))
 
 
+#: The statement field that each value of a metadata mapping sets.
+MAPPED_FIELDS = {"asset_labels": "asset_label", "asset_title": "asset_title", "artist": "artist", "isrc": "isrc", "upc": "upc",
+                 "label": "record_label"}
+
+
+def catalog_mappings(asset_snapshots: DataFrame, video_snapshots: DataFrame) -> DataFrame:
+    """Metadata mappings from the current catalogs: each asset's values, under its id and its videos' ids."""
+    assets = latest_asset_metadata(asset_snapshots).select("cms_id", "asset_id", F.col("asset_labels").alias("asset_label"), "asset_title",
+                                                           "artist", "isrc", "upc", F.col("label").alias("record_label"))
+    videos = latest_video_metadata(video_snapshots).select("cms_id", "asset_id", F.col("video_id").alias("resolve_id"))
+    return assets.withColumn("resolve_id", F.col("asset_id")).unionByName(assets.join(videos, ["cms_id", "asset_id"])).drop("asset_id")
+
+
+def resolve_metadata(lines: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Statement lines with their tenant's manual metadata mappings applied; ``resolved`` tells which matched.
+
+    A line matches on its asset id, or on its video id when it has no asset. It takes the
+    mapping's label tag, even an empty one, and its other values where they are not empty.
+    The job fails if a tenant has several mappings for an id.
+    """
+    by_id = _one_per_id(mappings.where(P.nonempty("resolve_id").isNotNull()).select(
+        "cms_id", F.col("resolve_id").alias("_id"), *[F.col(m).alias(f"_{m}") for m in MAPPED_FIELDS.values()], F.lit(True).alias("_hit")),
+        "_id", [*(f"_{m}" for m in MAPPED_FIELDS.values()), "_hit"], within=["cms_id"])
+    line_id = F.coalesce(P.nonempty("asset_id"), P.spread_key("video_id", "country", "day", "partner_rev_total"))
+    own = {f: F.col(f) if f in lines.columns else F.lit("") for f in MAPPED_FIELDS}
+    hit = F.coalesce("_hit", F.lit(False))
+    new = {f: F.when(hit, F.col("_asset_label") if f == "asset_labels" else F.coalesce(P.nonempty(f"_{MAPPED_FIELDS[f]}"), value)).otherwise(value)
+           for f, value in own.items()}
+    return lines.withColumn("_id", line_id).join(by_id, ["cms_id", "_id"], "left").select(
+        *TENANT_MONTH, "video_id", "asset_id", *[value.alias(f) for f, value in new.items()], hit.alias("resolved"))
+
+
 STATEMENT_TABLES = ("ads_lines", "subscription_lines", "video_summary", "tax_rates")
 
 
@@ -185,6 +219,19 @@ def apply_resolutions_job(spark, base_dir: str) -> DataFrame:
     return rewrite_changed(resolve_lines(subs), F.col("resolved"), path, TENANT_MONTH)
 
 
+def resolve_statement_metadata_job(spark, base_dir: str) -> DataFrame:
+    """Both statement tables with the catalogs' metadata; only tenant-months with a matched line are rewritten."""
+    t = Tables(spark, base_dir)
+    mappings = stage(catalog_mappings(t.asset_snapshots, t.video_snapshots), "metadata_mappings")
+    tables = []
+    for source, lines in (("ads", t.ads_lines), ("subscription", t.subscription_lines)):
+        path = new_run_folder(spark, f"tables/resolved_{source}")
+        replace_periods(resolve_metadata(lines, mappings.where("false")), path, TENANT_MONTH)
+        written = rewrite_changed(resolve_metadata(lines, mappings), F.col("resolved"), path, TENANT_MONTH)
+        tables.append(written.select(F.lit(source).alias("source"), "*"))
+    return tables[0].unionByName(tables[1])
+
+
 def retract_period_job(spark, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return retract_period({n: t.read(n) for n in STATEMENT_TABLES})
@@ -193,6 +240,7 @@ def retract_period_job(spark, base_dir: str) -> DataFrame:
 # --- reference SQL ---------------------------------------------------------------------
 
 from rightsflow.functions import sql_text as S
+from rightsflow.operators.catalog import LATEST_ASSET_METADATA_SQL, LATEST_VIDEO_METADATA_SQL
 
 RECONCILE_LABELS_SQL = f"""WITH m AS (SELECT cms_id, channel_id, label FROM (
     SELECT *, row_number() OVER (PARTITION BY cms_id, channel_id ORDER BY updated_at DESC, label DESC) AS rn
@@ -219,6 +267,17 @@ SELECT s.cms_id, s.upload_month, s.video_id, s.asset_id,
 FROM subscription_lines s LEFT JOIN m
   ON m.rid = CASE WHEN coalesce(s.asset_id, '') <> '' THEN s.asset_id ELSE s.video_id END"""
 
+RESOLVE_STATEMENT_METADATA_SQL = f"""WITH a AS (SELECT * FROM ({LATEST_ASSET_METADATA_SQL})), v AS (SELECT * FROM ({LATEST_VIDEO_METADATA_SQL})),
+m AS (SELECT cms_id, asset_id AS id, asset_labels, asset_title, artist, isrc, upc, label FROM a
+  UNION ALL SELECT a.cms_id, v.video_id, a.asset_labels, a.asset_title, a.artist, a.isrc, a.upc, a.label FROM a JOIN v USING (cms_id, asset_id)),
+l AS (SELECT 'ads' AS source, cms_id, upload_month, video_id, asset_id, '' AS asset_labels, '' AS asset_title, '' AS artist, isrc, upc, '' AS label FROM ads_lines
+  UNION ALL SELECT 'subscription', cms_id, upload_month, video_id, asset_id, asset_labels, asset_title, artist, isrc, upc, label FROM subscription_lines)
+SELECT l.source, l.cms_id, l.upload_month, l.video_id, l.asset_id,
+  CASE WHEN m.id IS NOT NULL THEN m.asset_labels ELSE l.asset_labels END AS asset_labels,
+  {', '.join(f"CASE WHEN m.{c} <> '' THEN m.{c} ELSE l.{c} END AS {c}" for c in ('asset_title', 'artist', 'isrc', 'upc', 'label'))},
+  m.id IS NOT NULL AS resolved
+FROM l LEFT JOIN m ON m.cms_id = l.cms_id AND m.id <> '' AND m.id = CASE WHEN coalesce(l.asset_id, '') <> '' THEN l.asset_id ELSE l.video_id END"""
+
 RETRACT_PERIOD_SQL = """WITH t AS (SELECT cms_id FROM ads_lines GROUP BY cms_id ORDER BY count(*) DESC, cms_id LIMIT 1)
 """ + "\nUNION ALL\n".join(
     f"""SELECT '{n}' AS table_name,

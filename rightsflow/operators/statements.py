@@ -8,6 +8,9 @@ up as one hot join key.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,28 +138,42 @@ def load_ads_statement(ads: DataFrame, tax_rates: DataFrame, month: int = DEFAUL
     return withhold_us_tax(lines, rates, "partner_rev_total", P.nonempty("channel_id"), default_rate)
 
 
-def conform_ads_lines(ads: DataFrame, month: int = DEFAULT_MONTH) -> DataFrame:
-    """Validate a month's raw ads lines; ``reason`` names the first failing check or is ''.
+def rejection_reason(money_is_valid=P.money_is_valid) -> Column:
+    """The first check that a raw ads line fails, or ''.
 
     Checks in order: ``bad_day`` (not a real YYYYMMDD or YYYY-MM-DD date), ``bad_views``
     (not a signed digit run once commas are removed), ``bad_money`` (a non-empty money
     text that is not a decimal number), ``no_video`` (blank video id).
     """
-    lines = for_month(ads, month)
-    day = P.parse_day_or_null("day")
-    views = P.parse_count_or_null("owned_views")
-    money_ok = None
-    for c in ADS_MONEY_COLUMNS:
-        ok = P.money_is_valid(c)
-        money_ok = ok if money_ok is None else money_ok & ok
-    reason = (F.when(day.isNull(), F.lit("bad_day"))
-              .when(views.isNull(), F.lit("bad_views"))
-              .when(~money_ok, F.lit("bad_money"))
-              .when(P.nonblank("video_id").isNull(), F.lit("no_video"))
-              .otherwise(F.lit("")))
-    return lines.select("cms_id", "upload_month", "file_name", "video_id", day.alias("day"),
-                        views.alias("owned_views"), P.parse_money_or_null("partner_rev_total").alias("partner_rev_total"),
-                        reason.alias("reason"))
+    money_ok = reduce(and_, map(money_is_valid, ADS_MONEY_COLUMNS))
+    return (F.when(P.parse_day_or_null("day").isNull(), F.lit("bad_day"))
+            .when(P.parse_count_or_null("owned_views").isNull(), F.lit("bad_views"))
+            .when(~money_ok, F.lit("bad_money"))
+            .when(P.nonblank("video_id").isNull(), F.lit("no_video"))
+            .otherwise(F.lit("")))
+
+
+def conform_ads_lines(ads: DataFrame, month: int = DEFAULT_MONTH) -> DataFrame:
+    """Validate a month's raw ads lines; ``reason`` is that of ``rejection_reason``."""
+    return for_month(ads, month).select(
+        "cms_id", "upload_month", "file_name", "video_id", P.parse_day_or_null("day").alias("day"),
+        P.parse_count_or_null("owned_views").alias("owned_views"),
+        P.parse_money_or_null("partner_rev_total").alias("partner_rev_total"), rejection_reason().alias("reason"))
+
+
+def claim_summary_by_file(ads: DataFrame) -> DataFrame:
+    """Per delivered ads file, its lines and money, all of them and those that pass the checks.
+
+    Amounts of any size count, so a line is not rejected for a large one.
+    """
+    clean = rejection_reason(P.money_is_number) == ""
+    lines = ads.select("cms_id", "upload_month", "report_type", "file_name", clean.alias("clean"),
+                       P.parse_wide_money("yt_rev_total").alias("yt"), P.parse_wide_money("partner_rev_total").alias("partner"))
+    after = lambda c: P.sum_money(F.when(F.col("clean"), F.col(c)))
+    return lines.groupBy("cms_id", "upload_month", "report_type", "file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("clean").alias("clean_lines"),
+        F.count_if(~F.col("clean")).alias("rejected_lines"), P.sum_money("yt").alias("yt_before"), after("yt").alias("yt_after"),
+        P.sum_money("partner").alias("partner_before"), after("partner").alias("partner_after"))
 
 
 def quarantine_counts(conformed: DataFrame) -> DataFrame:
@@ -213,8 +230,27 @@ def export_statement_lines(ads: DataFrame, isrcs=None, month: int = DEFAULT_MONT
     return lines.where(P.is_adjustment("adjustment_type") == F.lit(want_adj))
 
 
+PREMIUM_EXPORT_COLUMNS = ["cms_id", "upload_month", "day", "country", "video_id", "asset_id", "asset_title", "artist", "isrc",
+                          "upc", "partner_rev_total", "adjustment_type"]
+
+
+def export_premium_lines(subs: DataFrame, path: str, isrcs=None, month: int = DEFAULT_MONTH) -> DataFrame:
+    """Write a month's premium lines of chosen ISRCs (all by default) as CSV and return them read back.
+
+    Regular lines go to ``<path>/sub``, adjustment lines to ``<path>/adj_sub``; ``kind`` tells them apart.
+    """
+    lines = for_month(subs, month).where(P.nonempty("isrc").isNotNull())
+    if isrcs is not None:
+        lines = key_filter(lines, "isrc", isrcs)
+    adjustment = P.is_adjustment("adjustment_type")
+    regular, adjusted = (
+        write_csv_export(lines.where(chosen), f"{path.rstrip('/')}/{kind}").withColumn("kind", F.lit(kind))
+        for kind, chosen in (("sub", ~adjustment), ("adj_sub", adjustment)))
+    return regular.unionByName(adjusted)
+
+
 #: Quotes are doubled and spaces kept, so that texts read back as they were; nulls are bare, empty texts quoted.
-CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_OPTIONS = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv_export(lines: DataFrame, path: str) -> DataFrame:
@@ -306,6 +342,15 @@ def export_statement_lines_job(spark, base_dir: str) -> DataFrame:
     return write_csv_export(lines, new_run_folder(spark, "exports/statement_lines"))
 
 
+def export_premium_lines_job(spark, base_dir: str) -> DataFrame:
+    subs = Tables(spark, base_dir).subscription_lines
+    return export_premium_lines(subs, new_run_folder(spark, "exports/premium_lines")).select("kind", *PREMIUM_EXPORT_COLUMNS)
+
+
+def claim_summary_by_file_job(spark, base_dir: str) -> DataFrame:
+    return claim_summary_by_file(Tables(spark, base_dir).ads_lines)
+
+
 def diff_statement_job(spark, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return diff_statement(t.ads_lines, t.video_summary)
@@ -384,19 +429,31 @@ SELECT cms_id, report_type, count(*) AS rows, {S.msum('p')} AS partner_revenue,
   {S.msum('p - tax')} AS net_revenue FROM x GROUP BY ALL
 UNION ALL SELECT cms_id, 'ALL', count(*), {S.msum('p')}, {S.msum('tax')}, {S.msum('p - tax')} FROM x GROUP BY ALL"""
 
-CONFORM_ADS_LINES_SQL = f"""WITH l AS (SELECT *,
+_CHECKED = f"""WITH l AS (SELECT *,
   CASE WHEN regexp_full_match(trim(day), '[0-9]{{8}}') THEN try_strptime(trim(day), '%Y%m%d')::DATE
        WHEN regexp_full_match(trim(day), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(trim(day), '%Y-%m-%d')::DATE END AS d,
   CASE WHEN regexp_full_match(replace(coalesce(owned_views, ''), ',', ''), '[+-]?[0-9]+')
        THEN try_cast(replace(owned_views, ',', '') AS BIGINT) END AS v,
   ({' AND '.join(f"(trim(coalesce({c}, '')) = '' OR regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))" for c in ADS_MONEY_COLUMNS)}) AS money_ok
-  FROM ads_lines WHERE upload_month = 202403)
+  FROM ads_lines),
+c AS (SELECT *, CASE WHEN d IS NULL THEN 'bad_day' WHEN v IS NULL THEN 'bad_views' WHEN NOT money_ok THEN 'bad_money'
+       WHEN trim(coalesce(video_id, '')) = '' THEN 'no_video' ELSE '' END AS reason FROM l)"""
+
+CONFORM_ADS_LINES_SQL = f"""{_CHECKED}
 SELECT cms_id, upload_month, file_name, video_id, d AS day, v AS owned_views,
   CASE WHEN trim(coalesce(partner_rev_total, '')) = '' THEN 0::DECIMAL(18,10)
-       WHEN regexp_full_match(trim(partner_rev_total), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN try_cast(trim(partner_rev_total) AS DECIMAL(18,10)) END AS partner_rev_total,
-  CASE WHEN d IS NULL THEN 'bad_day' WHEN v IS NULL THEN 'bad_views' WHEN NOT money_ok THEN 'bad_money'
-       WHEN trim(coalesce(video_id, '')) = '' THEN 'no_video' ELSE '' END AS reason
-FROM l"""
+       WHEN regexp_full_match(trim(partner_rev_total), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN try_cast(trim(partner_rev_total) AS DECIMAL(18,10)) END AS partner_rev_total, reason
+FROM c WHERE upload_month = 202403"""
+
+CLAIM_SUMMARY_BY_FILE_SQL = f"""{_CHECKED},
+x AS (SELECT *, {S.money('yt_rev_total')} AS y, {S.money('partner_rev_total')} AS p FROM c)
+SELECT cms_id, upload_month, report_type, file_name, count(*) AS lines, count(*) FILTER (WHERE reason = '') AS clean_lines,
+  count(*) FILTER (WHERE reason <> '') AS rejected_lines, {S.msum('y')} AS yt_before,
+  {S.msum("CASE WHEN reason = '' THEN y END")} AS yt_after, {S.msum('p')} AS partner_before,
+  {S.msum("CASE WHEN reason = '' THEN p END")} AS partner_after FROM x GROUP BY ALL"""
+
+EXPORT_PREMIUM_LINES_SQL = f"""SELECT CASE WHEN {S.adj()} THEN 'adj_sub' ELSE 'sub' END AS kind, {', '.join(PREMIUM_EXPORT_COLUMNS)}
+FROM subscription_lines WHERE upload_month = 202403 AND coalesce(isrc, '') <> ''"""
 
 UNIFIED_REVENUE_SQL = f"""SELECT 'ads' AS source, report_type AS sub_source, cms_id, upload_month, {S.day()} AS day, video_id,
   asset_id, {S.uc("coalesce(channel_id, '')")} AS channel_id, country, {S.count()} AS views,
