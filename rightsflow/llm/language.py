@@ -2,18 +2,21 @@
 
 For each language a raw-content zstandard dictionary is filled with sample texts. A text is
 encoded with every dictionary; the language whose dictionary leaves the fewest bytes is chosen,
-and rejected as uncertain when the runner-up is nearly as small.
+and rejected as uncertain when the runner-up is nearly as small. Case, digits and punctuation say
+little about a language, so texts and dictionaries are lower-cased words with single spaces.
 
 The dictionaries are fitted on a bounded sample: ``SAMPLE_TEXTS`` different texts for each
 language, those with the smallest hashes, cut at ``DICTIONARY_BYTES`` together. They take at most
 that size for each language, whatever the size of the corpus. Every text is encoded whole.
 
 Defined results for odd rows: a null text or one without a letter is ``und`` with score 0, as is
-every text when nothing could be learned; equal sizes go to the first language by name.
+every text when nothing could be learned; equal sizes, usual for a text of one or two words, go to
+the language with the most labelled texts, then to the first by name.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,9 +40,16 @@ BYTES_PER_NAT = 4.0
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 3, 1
 
 
+NOT_LETTERS = re.compile(r"[\W\d_]+")
+
+
+def letters_only(text: str) -> bytes:
+    return to_bytes(NOT_LETTERS.sub(" ", text.lower()))
+
+
 def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                        sample_texts: int = SAMPLE_TEXTS) -> dict[str, bytes]:
-    """Sample text for each language of ``labelled``; rows with a null text or language teach nothing."""
+    """Sample text for each language of ``labelled``, the most frequent first; rows with a null text or language teach nothing."""
     known = labelled.select(col(lang_col).alias("lang"), col(text_col).alias("text"), F.xxhash64(col(text_col)).alias("key")).where(
         "lang is not null and text is not null")
     by_hash = Window.partitionBy("lang").orderBy("key")
@@ -49,8 +59,9 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
     for row in known.join(keys, ["lang", "key"], "left_semi").dropDuplicates(["lang", "key"]).sort("lang", "key").toLocalIterator():
         own = texts.setdefault(row.lang, [])
         if sum(map(len, own)) < DICTIONARY_BYTES:
-            own.append(to_bytes(row.text))
-    return {lang: b"\n".join(own)[:DICTIONARY_BYTES] for lang, own in sorted(texts.items()) if any(own)}
+            own.append(letters_only(row.text))
+    size = {r.lang: r["count"] for r in known.groupBy("lang").count().toLocalIterator()}
+    return {lang: b" ".join(texts[lang])[:DICTIONARY_BYTES] for lang in sorted(texts, key=lambda x: (-size[x], x)) if any(texts[lang])}
 
 
 def choose_language(text: Column, dictionaries: dict[str, bytes], spark: SparkSession) -> Column:
@@ -71,7 +82,7 @@ def choose_language(text: Column, dictionaries: dict[str, bytes], spark: SparkSe
                 if text is None:
                     rows.append((UNKNOWN, 0.0, False))
                     continue
-                raw = to_bytes(text)
+                raw = letters_only(text)
                 sizes = np.array([len(encode_with(raw)) for encode_with in encoders], float)
                 best, *others = np.sort(sizes)
                 rows.append((names[int(sizes.argmin())], 1 / np.exp((best - sizes) / BYTES_PER_NAT).sum(),
