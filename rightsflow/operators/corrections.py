@@ -7,16 +7,16 @@ land the lines as delivered and rewrite only the tenant-months that a correction
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rightsflow.functions import parse as P
 from rightsflow.operators.catalog import latest_asset_metadata, latest_video_metadata, upsert_channel_labels
 from rightsflow.operators.conform import for_month
 from rightsflow.operators.reports import DEFAULT_MONTH
-from rightsflow.sources.partitions import replace_periods, rewrite_changed
+from rightsflow.sources.partitions import replace_periods, retract_partitions, rewrite_changed
 from rightsflow.sources.staging import stage
 from rightsflow.sources.tables import Tables
 from rightsflow.streaming.common import new_run_folder
@@ -175,27 +175,23 @@ def busiest_tenant(ads: DataFrame) -> DataFrame:
     return ads.groupBy("cms_id").count().orderBy(F.col("count").desc(), "cms_id").limit(1).select("cms_id")
 
 
-def retract_period(tables: dict[str, DataFrame], cms_id=None, month: int = DEFAULT_MONTH) -> DataFrame:
-    """Rows remaining and removed per statement table when one tenant-month is retracted."""
-    if cms_id is None:
-        tenant = F.broadcast(busiest_tenant(tables["ads_lines"]).withColumn("_target", F.lit(True)))
-    out = None
-    for name in STATEMENT_TABLES:
-        df = tables[name]
-        if cms_id is None:
-            df = df.join(tenant, "cms_id", "left")
-            target = F.coalesce(F.col("_target"), F.lit(False)) & (F.col("upload_month") == int(month))
-        else:
-            target = (F.col("cms_id") == cms_id) & (F.col("upload_month") == int(month))
-        part = df.agg(F.count_if(~target).alias("rows_remaining"), F.count_if(target).alias("rows_removed"))
-        part = part.select(F.lit(name).alias("table_name"), "rows_remaining", "rows_removed")
-        out = part if out is None else out.unionByName(part)
-    return out
+def retract_period(spark: SparkSession, paths: Mapping[str, str], cms_id: str, month: int = DEFAULT_MONTH) -> DataFrame:
+    """Delete a tenant-month from stored tables (name to path, as ``replace_periods`` writes them).
 
-
-def remaining_after_retraction(df: DataFrame, cms_id: str, month: int) -> DataFrame:
-    """The table without one tenant-month (what a reader sees after the retraction)."""
-    return df.where(~((F.col("cms_id") == cms_id) & (F.col("upload_month") == int(month))))
+    Returns ``table_name, rows_remaining, rows_removed``, counted in the stored tables before
+    and after. Files of other periods are not touched.
+    """
+    counts = []
+    for name, path in paths.items():
+        schema = spark.read.parquet(path).schema
+        before = spark.read.schema(schema).parquet(path)
+        rows = before.count()
+        if not before.where((F.col("cms_id") == cms_id) & (F.col("upload_month") == int(month))).isEmpty():
+            retract_partitions(spark, path, [f"{c}_period" for c in TENANT_MONTH],
+                               [{"cms_id_period": cms_id, "upload_month_period": int(month)}])
+        remaining = spark.read.schema(schema).parquet(path).count()
+        counts.append((name, remaining, rows - remaining))
+    return spark.createDataFrame(counts, "table_name string, rows_remaining long, rows_removed long")
 
 
 # --- jobs ------------------------------------------------------------------------------
@@ -233,8 +229,12 @@ def resolve_statement_metadata_job(spark, base_dir: str) -> DataFrame:
 
 
 def retract_period_job(spark, base_dir: str) -> DataFrame:
+    """Land the statement tables and delete the busiest tenant's default month from them."""
     t = Tables(spark, base_dir)
-    return retract_period({n: t.read(n) for n in STATEMENT_TABLES})
+    paths = {name: new_run_folder(spark, f"tables/{name}") for name in STATEMENT_TABLES}
+    for name, path in paths.items():
+        replace_periods(t.read(name), path, TENANT_MONTH)
+    return retract_period(spark, paths, busiest_tenant(t.ads_lines).first().cms_id)
 
 
 # --- reference SQL ---------------------------------------------------------------------

@@ -57,6 +57,13 @@ def top_channels(facts: DataFrame, month: int = DEFAULT_MONTH, limit: int = 20)
                          "partner_revenue")
 
 
+def top_items(facts: DataFrame, item: str, month: int = DEFAULT_MONTH, limit: int = 20) -> DataFrame:
+    """Each tenant's best values of one column (``video_id``, ``country``, ``artist``) by partner revenue; '' is none."""
+    agg = estimated_lines(facts, month).where(F.col(item) != "").groupBy("cms_id", item).agg(*_sums())
+    ranked = rank_within_tenant(agg, [F.col("partner_revenue").desc(), F.col(item).asc()], limit)
+    return ranked.select("cms_id", "rank", item, "views", "yt_revenue", "partner_revenue")
+
+
 def revenue_by_label(facts: DataFrame, month: int = DEFAULT_MONTH) -> DataFrame:
     lines = estimated_lines(facts, month)
     return lines.groupBy("cms_id", "label", "asset_labels").agg(
@@ -64,20 +71,32 @@ def revenue_by_label(facts: DataFrame, month: int = DEFAULT_MONTH) -> DataFrame:
 
 
 def revenue_daily_estimated_job(spark, base_dir: str) -> DataFrame:
-    return revenue_daily(load_daily_estimates_job(spark, base_dir))
+    return revenue_daily(load_daily_estimates_job(spark, base_dir, DEFAULT_MONTH))
 
 
 def monthly_summary_estimated_job(spark, base_dir: str) -> DataFrame:
-    return monthly_summary(load_daily_estimates_job(spark, base_dir))
+    return monthly_summary(load_daily_estimates_job(spark, base_dir, DEFAULT_MONTH))
 
 
 def top_assets_estimated_job(spark, base_dir: str) -> DataFrame:
-    return top_assets(load_daily_estimates_job(spark, base_dir))
+    return top_assets(load_daily_estimates_job(spark, base_dir, DEFAULT_MONTH))
 
 
 def top_channels_estimated_job(spark, base_dir: str) -> DataFrame:
-    return top_channels(load_daily_estimates_job(spark, base_dir))
+    return top_channels(load_daily_estimates_job(spark, base_dir, DEFAULT_MONTH))
 
 
 def revenue_by_label_estimated_job(spark, base_dir: str) -> DataFrame:
-    return revenue_by_label(load_daily_estimates_job(spark, base_dir))
+    return revenue_by_label(load_daily_estimates_job(spark, base_dir, DEFAULT_MONTH))
+
+
+def top_videos_estimated_job(spark, base_dir: str) -> DataFrame:
+    return top_items(load_daily_estimates_job(spark, base_dir, DEFAULT_MONTH), "video_id")
+
+
+def top_countries_estimated_job(spark, base_dir: str) -> DataFrame:
+    return top_items(load_daily_estimates_job(spark, base_dir, DEFAULT_MONTH), "country", limit=50)
+
+
+def top_artists_estimated_job(spark, base_dir: str) -> DataFrame:
+    return top_items(load_daily_estimates_job(spark, base_dir, DEFAULT_MONTH), "artist")

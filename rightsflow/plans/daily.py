@@ -24,7 +24,7 @@ from rightsflow.functions.versions import latest_deliveries
 from rightsflow.operators.attribution import (attribute_weighted, claim_table, infer_claims, owner_channel_of,
                                               partner_channels)
 from rightsflow.operators.catalog import latest_asset_metadata, latest_video_metadata, upsert_channel_labels
-from rightsflow.operators.daily import channel_residuals, with_rescaled_views
+from rightsflow.operators.daily import channel_residuals, in_month, with_rescaled_views
 from rightsflow.sources.partitions import replace_partitions
 from rightsflow.sources.staging import stage
 from rightsflow.sources.tables import Tables
@@ -97,7 +97,11 @@ def write_daily_estimates(facts: DataFrame, path: str) -> None:
     replace_partitions(facts, path, ["cms_id", "day"], ["video_id", "asset_id"])
 
 
-def load_daily_estimates_job(spark, base_dir: str) -> DataFrame:
+def load_daily_estimates_job(spark, base_dir: str, month: int | None = None) -> DataFrame:
+    """Attributed facts of all days, or of one month: the daily tables are then read for that month only."""
     t = Tables(spark, base_dir)
-    return load_daily_estimates(t.video_revenue_daily, t.claim_snapshots, t.owner_revenue_daily, t.asset_snapshots,
-                                t.video_snapshots, t.device_views_daily, t.channel_labels)
+    revenue, owner_revenue, device_views = (
+        daily if month is None else daily.where(in_month("day", month))
+        for daily in (t.video_revenue_daily, t.owner_revenue_daily, t.device_views_daily))
+    return load_daily_estimates(revenue, t.claim_snapshots, owner_revenue, t.asset_snapshots, t.video_snapshots, device_views,
+                                t.channel_labels)

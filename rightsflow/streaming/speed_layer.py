@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rightsflow.functions import parse as P
-from rightsflow.functions.versions import latest_rows
 from rightsflow.operators.attribution import cap_transaction_revenue, owner_channel_of, partner_channels
 from rightsflow.sources.partitions import replace_partitions
 from rightsflow.sources.payloads import (PAYLOAD_SCHEMA, scan_channel_totals, scan_metric_payload,
@@ -43,24 +42,27 @@ def newest_payloads(payloads: DataFrame) -> DataFrame:
     return keyed.join(newest, ["cms_id", "_day", "seq"], "left_semi").drop("_day")
 
 
-def active_claims_for_days(claims: DataFrame, days: DataFrame) -> DataFrame:
-    """Per tenant-day of ``days``: the active claim per video and asset as of that day.
+def active_claims_for_days(claims: DataFrame, video_days: DataFrame) -> DataFrame:
+    """Per tenant, day and video of ``video_days``: the active claim of each asset as of that day.
 
     The cutoff is the later of the day and the tenant's first active day; the claim
-    with the greatest channel, then latest load, then claim id wins. ``days`` holds the
-    tenant-days being loaded, so the range join grows with the batch, not the history.
+    with the greatest channel, then latest load, then claim id wins. Days and claims of a
+    video and asset are put in one order and each day takes the greatest claim so far, so
+    a batch of many days does not repeat the claim history for each.
     """
+    pair = ["cms_id", "video_id", "asset_id"]
     active = claims.where((F.col("claim_status") == "ACTIVE") & P.nonempty("asset_id").isNotNull())
     first = active.groupBy("cms_id").agg(F.min("snapshot_day").alias("_first"))
-    d = days.join(first, "cms_id").withColumn("_cutoff", F.greatest("day", "_first"))
-    rows = active.join(F.broadcast(d.select("cms_id", "day", "_cutoff")),
-                       (active["cms_id"] == d["cms_id"]) & (active["snapshot_day"] <= d["_cutoff"]))
-    rows = rows.select(active["cms_id"], "day", "video_id", "asset_id", "channel_id", "content_type",
-                       "ingested_at", "claim_id")
-    picked = latest_rows(rows, ["cms_id", "day", "video_id", "asset_id"], ["channel_id", "ingested_at", "claim_id"],
-                         ["channel_id", "content_type", "claim_id"])
+    asked = (video_days.join(active.select(*pair).distinct(), ["cms_id", "video_id"]).join(first, "cms_id")
+             .select(*pair, F.greatest("day", "_first").alias("_at"), "day"))
+    known = active.select(*pair, F.col("snapshot_day").alias("_at"),
+                          F.struct("channel_id", "ingested_at", "claim_id", "content_type").alias("_claim"))
+    so_far = Window.partitionBy(*pair).orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    picked = (known.unionByName(asked, allowMissingColumns=True).withColumn("_claim", F.max("_claim").over(so_far))
+              .where("day is not null and _claim is not null"))
     n = F.count(F.lit(1)).over(Window.partitionBy("cms_id", "day", "video_id"))
-    return picked.withColumn("claims_on_video", n)
+    return picked.select("cms_id", "day", "video_id", "asset_id", "_claim.channel_id", "_claim.content_type", "_claim.claim_id",
+                         n.alias("claims_on_video"))
 
 
 def speed_layer_batch(payloads: DataFrame, claims: DataFrame, asset_snapshots: DataFrame,
@@ -80,8 +82,7 @@ def speed_layer_batch(payloads: DataFrame, claims: DataFrame, asset_snapshots: D
                                 + F.col("capped_transaction_revenue")).cast(P.MONEY_SUM)) \
                    .withColumn("estimated_partner_transaction_revenue", F.col("capped_transaction_revenue"))
 
-    days = capped.select("cms_id", "day").distinct()
-    claims_now = active_claims_for_days(claims, days)
+    claims_now = active_claims_for_days(claims, capped.select("cms_id", "day", "video_id").distinct())
     partners = partner_channels(claims)
     claims_now = claims_now.join(partners, ["cms_id", "asset_id"], "left").select(
         "cms_id", "day", "video_id", F.col("asset_id").alias("_claim_asset"), F.col("channel_id").alias("_claim_channel"),

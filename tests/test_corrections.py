@@ -1,11 +1,12 @@
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from rightsflow.operators import corrections as C
 from rightsflow.operators import statements as ST
-from rightsflow.sources.partitions import replace_partitions, retract_partitions
+from rightsflow.sources.partitions import replace_partitions, replace_periods, retract_partitions
 from rightsflow.sources.tables import Tables
 from tests.cases import FOLDERS, check
 
@@ -64,3 +65,13 @@ def test_replace_is_idempotent_and_leaves_other_months(spark, sf_dir, scratch):
     assert left.where((F.col("cms_id") == tenant) & (F.col("upload_month") == 202403)).count() == 0
     assert left.where("upload_month = 202402").count() > 0
     assert {p: s for p, s in _snapshot(path).items() if "upload_month=202402" in p} == feb
+
+
+def test_retraction_leaves_other_periods_alone(spark, scratch):
+    rows = [(cms, month, f"{cms}{month}{i}") for cms in ("a", "b") for month in (202402, 202403) for i in range(3)]
+    replace_periods(spark.createDataFrame(rows, "cms_id string, upload_month int, line string"), scratch + "/lines", C.TENANT_MONTH)
+    files = lambda: {p: p.read_bytes() for p in Path(scratch, "lines").rglob("*.parquet")}
+    before = files()
+    assert C.retract_period(spark, {"lines": scratch + "/lines"}, "a", 202403).collect() == [("lines", 9, 3)]
+    assert files() == {p: data for p, data in before.items() if "cms_id_period=a/upload_month_period=202403" not in str(p)}
+    assert C.retract_period(spark, {"lines": scratch + "/lines"}, "a", 202403).collect() == [("lines", 9, 0)]
