@@ -69,14 +69,14 @@ def parse_count(c) -> Column:
 
 
 def money_is_number(c) -> Column:
-    """True when the text is blank or null, or an optionally signed decimal number."""
-    t = F.trim(text(c))
+    """True when the text is empty or null, or an optionally signed decimal number without padding."""
+    t = text(c)
     return (t == "") | t.rlike(DECIMAL_RE)
 
 
 def money_is_valid(c) -> Column:
-    """True when the text is blank or null, or an optionally signed decimal number in range."""
-    t = F.trim(text(c))
+    """True when the text is empty or null, or an optionally signed decimal number in range."""
+    t = text(c)
     return money_is_number(c) & ((t == "") | t.try_cast(MONEY).isNotNull())
 
 

@@ -269,13 +269,12 @@ def revenue_by_territory(ads: DataFrame, subs: DataFrame, isrcs=None, asset_ids=
     """Partner revenue buckets per country for chosen ISRCs or assets, plus a ``TOTAL`` row.
 
     A line matching both lists counts once. Without lists, the ``default_keys`` smallest
-    keys of the month are taken.
+    keys of all months are taken, so that months are compared over the same keys.
     """
-    a_m, s_m = for_month(ads, month), for_month(subs, month)
     if isrcs is None:
-        isrcs = smallest_keys([a_m, s_m], "isrc", default_keys)
+        isrcs = smallest_keys([ads, subs], "isrc", default_keys)
     if asset_ids is None:
-        asset_ids = smallest_keys([a_m, s_m], "asset_id", default_keys)
+        asset_ids = smallest_keys([ads, subs], "asset_id", default_keys)
 
     def keyset(keys, column: str) -> DataFrame:
         spark = ads.sparkSession
@@ -628,8 +627,9 @@ UNION ALL SELECT isrc, 'ALL', {_BSUMS} FROM {_BUCKETS} WHERE coalesce(isrc, '')
 REVENUE_BY_ASSET_SQL = f"""SELECT cms_id, asset_id, {_BSUMS} FROM {_BUCKETS} WHERE coalesce(asset_id, '') <> '' GROUP BY ALL"""
 
 REVENUE_BY_TERRITORY_SQL = f"""WITH b AS {_BUCKETS},
-ki AS (SELECT DISTINCT isrc FROM b WHERE coalesce(isrc, '') <> '' ORDER BY isrc LIMIT 50),
-ka AS (SELECT DISTINCT asset_id FROM b WHERE coalesce(asset_id, '') <> '' ORDER BY asset_id LIMIT 50),
+k AS (SELECT isrc, asset_id FROM ads_lines UNION ALL SELECT isrc, asset_id FROM subscription_lines),
+ki AS (SELECT DISTINCT isrc FROM k WHERE coalesce(isrc, '') <> '' ORDER BY isrc LIMIT 50),
+ka AS (SELECT DISTINCT asset_id FROM k WHERE coalesce(asset_id, '') <> '' ORDER BY asset_id LIMIT 50),
 m AS (SELECT CASE WHEN coalesce(country, '') = '' THEN 'Unknown' ELSE country END AS country, views, ads, adj_ads, sub, adj_sub
       FROM b WHERE isrc IN (SELECT isrc FROM ki) OR asset_id IN (SELECT asset_id FROM ka))
 SELECT country, {_BSUMS} FROM m GROUP BY country UNION ALL SELECT 'TOTAL', {_BSUMS} FROM m"""

@@ -138,6 +138,11 @@ def load_ads_statement(ads: DataFrame, tax_rates: DataFrame, month: int = DEFAUL
     return withhold_us_tax(lines, rates, "partner_rev_total", P.nonempty("channel_id"), default_rate)
 
 
+def exact_day(c: str = "day") -> Column:
+    """The date of a day text, or null if it is padded or names none."""
+    return F.when(F.col(c) == F.trim(c), P.parse_day_or_null(c))
+
+
 def rejection_reason(money_is_valid=P.money_is_valid) -> Column:
     """The first check that a raw ads line fails, or ''.
 
@@ -146,7 +151,7 @@ def rejection_reason(money_is_valid=P.money_is_valid) -> Column:
     text that is not a decimal number), ``no_video`` (blank video id).
     """
     money_ok = reduce(and_, map(money_is_valid, ADS_MONEY_COLUMNS))
-    return (F.when(P.parse_day_or_null("day").isNull(), F.lit("bad_day"))
+    return (F.when(exact_day().isNull(), F.lit("bad_day"))
             .when(P.parse_count_or_null("owned_views").isNull(), F.lit("bad_views"))
             .when(~money_ok, F.lit("bad_money"))
             .when(P.nonblank("video_id").isNull(), F.lit("no_video"))
@@ -156,7 +161,7 @@ def rejection_reason(money_is_valid=P.money_is_valid) -> Column:
 def conform_ads_lines(ads: DataFrame, month: int = DEFAULT_MONTH) -> DataFrame:
     """Validate a month's raw ads lines; ``reason`` is that of ``rejection_reason``."""
     return for_month(ads, month).select(
-        "cms_id", "upload_month", "file_name", "video_id", P.parse_day_or_null("day").alias("day"),
+        "cms_id", "upload_month", "file_name", "video_id", exact_day().alias("day"),
         P.parse_count_or_null("owned_views").alias("owned_views"),
         P.parse_money_or_null("partner_rev_total").alias("partner_rev_total"), rejection_reason().alias("reason"))
 
@@ -430,11 +435,11 @@ SELECT cms_id, report_type, count(*) AS rows, {S.msum('p')} AS partner_revenue,
 UNION ALL SELECT cms_id, 'ALL', count(*), {S.msum('p')}, {S.msum('tax')}, {S.msum('p - tax')} FROM x GROUP BY ALL"""
 
 _CHECKED = f"""WITH l AS (SELECT *,
-  CASE WHEN regexp_full_match(trim(day), '[0-9]{{8}}') THEN try_strptime(trim(day), '%Y%m%d')::DATE
-       WHEN regexp_full_match(trim(day), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(trim(day), '%Y-%m-%d')::DATE END AS d,
+  CASE WHEN regexp_full_match(day, '[0-9]{{8}}') THEN try_strptime(day, '%Y%m%d')::DATE
+       WHEN regexp_full_match(day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(day, '%Y-%m-%d')::DATE END AS d,
   CASE WHEN regexp_full_match(replace(coalesce(owned_views, ''), ',', ''), '[+-]?[0-9]+')
        THEN try_cast(replace(owned_views, ',', '') AS BIGINT) END AS v,
-  ({' AND '.join(f"(trim(coalesce({c}, '')) = '' OR regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))" for c in ADS_MONEY_COLUMNS)}) AS money_ok
+  ({' AND '.join(f"(coalesce({c}, '') = '' OR regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))" for c in ADS_MONEY_COLUMNS)}) AS money_ok
   FROM ads_lines),
 c AS (SELECT *, CASE WHEN d IS NULL THEN 'bad_day' WHEN v IS NULL THEN 'bad_views' WHEN NOT money_ok THEN 'bad_money'
        WHEN trim(coalesce(video_id, '')) = '' THEN 'no_video' ELSE '' END AS reason FROM l)"""

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from rightsflow.operators import attribution, corrections, estimates, labels, search, statements
 from tests.cases import FOLDERS, check
@@ -55,3 +56,11 @@ def test_repeated_mappings_are_rejected(spark):
     assert (found.asset_labels, found.asset_title, found.resolved) == ("", "Title", True)
     with pytest.raises(Exception, match="duplicate"):
         corrections.resolve_metadata(lines, spark.createDataFrame([one, one], fields)).collect()
+
+
+def test_padded_values_are_rejected(spark, sf_dir):
+    from rightsflow.sources.tables import Tables
+    clean = Tables(spark, sf_dir).ads_lines.where("owned_views rlike '^[0-9]+$' and day rlike '^2024[0-9]{4}$' and video_id <> ''").limit(1)
+    reason = lambda column, text: clean.withColumn(column, F.lit(text)).select(statements.rejection_reason()).first()[0]
+    assert [reason("day", "20240301"), reason("day", " 20240301"), reason("yt_rev_total", " "), reason("yt_rev_total", "")] == [
+        "", "bad_day", "bad_money", ""]
