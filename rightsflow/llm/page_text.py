@@ -172,7 +172,10 @@ def common_lines(a: list[int], b: list[int]) -> list[int]:
 
 
 def shared_lines(lines: list[int], sizes: list[int], places: list[int], neighbours: list) -> list[int]:
-    """Places of the lines that a neighbour shares, unless it is a copy of the page."""
+    """Places of the lines that go because a neighbour shares them, unless it is a copy of the page.
+
+    Lines that the markup settles are aligned as well but not named.
+    """
     shared: set[int] = set()
     text = sum(n for n, p in zip(sizes, places, strict=True) if p != FRAME)
     for other in neighbours:
@@ -180,7 +183,8 @@ def shared_lines(lines: list[int], sizes: list[int], places: list[int], neighbou
             common = common_lines(lines, list(other))
             if sum(sizes[i] for i in common if places[i] != FRAME) < COPY_SHARE * text or not text:
                 shared.update(common)
-    return sorted(shared)
+    undecided = ARTICLE if any(p >= ARTICLE for p in places) else OUTSIDE
+    return sorted(i for i in shared if places[i] == undecided)
 
 
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
@@ -200,15 +204,15 @@ def main_text(pages: DataFrame, html_col: str = "html", url_col: str = "url", te
     light = read.select(*order, F.transform("lines.texts", lambda t: F.xxhash64(t)).alias("hashes"), F.transform("lines.texts", F.length).alias("sizes"), "lines.places")
     near = with_neighbours(in_blocks(light, order, "pages_in_order"), order, F.struct("host", "hashes"), "before", "after")
     same_host = [F.when(F.col(f"{side}.host") == F.col("host"), F.col(f"{side}.hashes")) for side in ("before", "after")]
-    shared = near.select("row", compare_pages("hashes", "sizes", "places", *same_host).alias("shared"))
+    # Written first: where few pages have such lines, Spark sees that the table is small and need not shuffle all texts.
+    shared = stage(near.select("row", compare_pages("hashes", "sizes", "places", *same_host).alias("shared")).where(F.size("shared") > 0), "shared_lines")
 
     numbered = F.transform("lines.texts", lambda text, at: F.struct(text.alias("text"), F.get("lines.places", at).alias("place"), at.alias("at")))
     marked = F.exists("lines.places", lambda p: p >= ARTICLE)
-    stays = lambda line: (line["place"] >= F.when(marked, ARTICLE).otherwise(OUTSIDE)) & (
-        (line["place"] == ARTICLE_PROSE) | ~F.array_contains("shared", line["at"]))
+    stays = lambda line: (line["place"] >= F.when(marked, ARTICLE).otherwise(OUTSIDE)) & ~F.coalesce(F.array_contains("shared", line["at"]), F.lit(False))
     text = F.array_join(F.transform(F.filter(numbered, stays), lambda line: line["text"]), "\n\n")
     name = free_name(pages.select(*map(col, kept)), text_col)
-    return read.join(shared, "row").select(*[F.col("page").getField(c).alias(c) for c in kept], text.alias(name))
+    return read.join(shared, "row", "left").select(*[F.col("page").getField(c).alias(c) for c in kept], text.alias(name))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
