@@ -10,7 +10,7 @@ broadcasts it only while its stored size allows that.
 
 Defined results for odd rows: a null source is a source of its own; sources without a given weight
 get the weight 0 if others have one; empty and null texts count as one character, so that every
-source has a size; repeated rows under one id draw the same number.
+source has a size; repeated rows under one id draw the same number, as do equal texts without an id.
 """
 
 from __future__ import annotations
@@ -68,7 +68,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id_
     source, chances, order, copy = (free_name(docs, x) for x in ("mixed_source", "chances", "order", copy_col))
     rates = stage(repetition_rates(docs, source_col, text_col, weights, size=size)
                   .select(F.col("source").alias(source), steps("mean_copies").alias(chances)), "repetition_rates")
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), col(id_col)), 11) + 0.5) / float(1 << 53)
+    # Documents without an id are told apart by their text.
+    drawn_by = F.xxhash64(F.lit(seed), col(id_col), F.when(col(id_col).isNull(), col(text_col)))
+    draw = (F.shiftrightunsigned(drawn_by, 11) + 0.5) / float(1 << 53)
     copies = F.col(chances)["first"] + F.size(F.filter(F.col(chances)["steps"], lambda step: step < draw))
     drawn = docs.join(rates, col(source_col).eqNullSafe(F.col(source))).withColumn(chances, copies).where(F.col(chances) > 0)
     return (drawn.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(chances))))

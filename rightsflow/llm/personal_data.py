@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rightsflow.llm.spans import digest, match_spans, of_kind, written
-from rightsflow.llm.text import col
+from rightsflow.llm.text import col, with_row
 from rightsflow.sources.staging import stage
 from rightsflow.sources.tables import Tables
 
@@ -31,7 +31,8 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 #: A word with a digit or @, and number groups that follow it.
 CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?: [0-9(][0-9().-]*+)*+"
-CONTEXT_CHARS = 60
+#: The words before a string are mostly within so many characters.
+NEAR_CHARS = 60
 MIN_DIGITS = 5
 ROUNDS = 3
 #: A pattern is trusted from this mean worth on; unknown strings count as PRIOR more worthless ones.
@@ -60,9 +61,12 @@ def rule_spans(text: Column) -> dict[str, Column]:
 
 
 def context(text: Column, start: Column) -> Column:
-    """The two words before an offset, in lower case; empty if there are fewer."""
-    before = F.substring(text, F.greatest(F.lit(1), start + 1 - CONTEXT_CHARS), F.least(start, F.lit(CONTEXT_CHARS)))
-    return F.lower(F.regexp_replace(F.regexp_extract(before, r"(?:^|\s)(\S+\s+\S+)\s*$", 1), r"\s+", " "))
+    """The two whole words before an offset, in lower case; empty if there are fewer."""
+    two_words = r"\s(\S+\s+\S+)\s*$"
+    near = F.regexp_extract(F.substring(text, F.greatest(F.lit(1), start + 1 - NEAR_CHARS), F.least(start, F.lit(NEAR_CHARS))), two_words, 1)
+    # Longer words, and those that begin the text, are sought in all that comes before.
+    far = F.regexp_extract(F.concat(F.lit(" "), F.substring(text, F.lit(1), start)), two_words, 1)
+    return F.lower(F.regexp_replace(F.when(near != "", near).otherwise(far), r"\s+", " "))
 
 
 def mentions(text: Column, base: Column) -> Column:
@@ -96,8 +100,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rules = docs.select(col(id_col).alias("id"), text.alias("text"), *(of_kind(s, k).alias(k) for k, s in rule_spans(text).items()))
     base = rules.select("id", "text", F.concat(*KINDS).alias("base"))
     plain = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    rows = stage(base.select("id", plain.alias("base"), mentions(F.col("text"), F.col("base")).alias("mentions")), "personal_data").select(
-        "*", F.struct("_metadata.file_name", "_metadata.row_index").alias("row"))
+    rows = with_row(stage(base.select("id", plain.alias("base"), mentions(F.col("text"), F.col("base")).alias("mentions")), "personal_data"), "row")
     found = rows.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
     best = trusted_patterns(found).groupBy("pattern").agg(F.max_by("kind", F.struct("worth", "kind")).alias("as_kind"))
     more = found.where("kind = '' and pattern <> ''").join(best, "pattern").groupBy("row").agg(

@@ -137,9 +137,12 @@ def learn_quality(docs: DataFrame, labels: DataFrame, text_col: str = "text", id
                   metadata_cols: tuple[str, ...] = ("n_chars",), sample_per_class: int = SAMPLE_PER_CLASS) -> FactorisationMachine:
     """Fit the model on documents with a 0/1 label under their id."""
     known = labels.select(col(id_col).alias("id"), col(label_col).alias("label")).where("id is not null and label in (0, 1)")
-    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    picked = stage(known.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= sample_per_class).select("id", "label"), "quality_sample")
     counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    # The lowest hashes are picked. A bound on them, well above what is needed, leaves few rows to put in order.
+    bound = {c: -2**63 + int(2**64 * min(1.0, 4 * (sample_per_class + 100) / n)) - 1 for c, n in counts.items()}
+    low = F.xxhash64("id") <= F.when(F.col("label") == 1, bound.get(1, 0)).otherwise(bound.get(0, 0))
+    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    picked = stage(known.where(low).withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= sample_per_class).select("id", "label"), "quality_sample")
     sample = (docs.select(col(id_col).alias("id"), col(text_col).alias("text"), F.array(*(col(c).cast("double") for c in metadata_cols)).alias("metadata"))
               .join(picked, "id").select("text", "metadata", "label"))
     rows, classes = [], []

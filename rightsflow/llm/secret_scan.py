@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rightsflow.llm.spans import digest, match_spans, written
-from rightsflow.llm.text import col, free_name
+from rightsflow.llm.text import col, free_name, with_row
 from rightsflow.sources.staging import stage
 from rightsflow.sources.tables import Tables
 
@@ -59,7 +59,7 @@ def example_values(finds: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> Da
 def judge_secrets(found: DataFrame, secrets_col: str, owner_col: str = "source", repository_col: str = "doc_id") -> DataFrame:
     """Store ``found`` and add to each find in ``secrets_col`` if it looks ``live``: few owners have its value."""
     row, own = free_name(found, "row"), free_name(found, "examples")
-    stored = stage(found, "secrets").select("*", F.struct("_metadata.file_name", "_metadata.row_index").alias(row))
+    stored = with_row(stage(found, "secrets"), row)
     holding = stored.where(F.size(secrets_col) > 0)
     finds = holding.select(F.col(row).alias("row"), col(owner_col).alias("owner"), col(repository_col).alias("repository"),
                            F.explode(F.array_distinct(F.transform(secrets_col, lambda s: s["value"]))).alias("value"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rightsflow.llm.components import connected_components
-from rightsflow.llm.text import col, free_name, spaced_words
+from rightsflow.llm.text import col, free_name, spaced_words, with_row
 from rightsflow.sources.staging import stage
 from rightsflow.sources.tables import Tables
 
@@ -195,17 +195,14 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows repeated under the smallest id count as copies too: the first stored one stays.
     """
     mark = free_name(docs, "fingerprint")
-    stored = stage(with_fingerprint(docs, text_col, mark, shingle_words), "fingerprints")
-    rows = stored.select(col(id_col).alias("id"), col(mark).alias("fingerprint"),
-                         F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("at"))
+    row = free_name(docs, "row", [mark])
+    stored = with_row(stage(with_fingerprint(docs, text_col, mark, shingle_words), "fingerprints"), row)
+    rows = stored.select(col(id_col).alias("id"), col(mark).alias("fingerprint"), F.col(row).alias("row"))
     groups = stage(near_duplicate_groups(rows.select("id", "fingerprint"), max_bits), "groups")
-    placed = F.struct(F.col("id").isNull().alias("no_id"), "id", "file", "at")
+    placed = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
     first = rows.groupBy("fingerprint").agg(F.min(placed).alias("first")).join(groups, "fingerprint")
-    kept = first.groupBy("root").agg(F.min("first").alias("first"))
-    file, at = free_name(docs, "file", [mark]), free_name(docs, "at", [mark])
-    kept = kept.select(F.col("first.file").alias(file), F.col("first.at").alias(at))
-    return (stored.select("*", F.col("_metadata.file_name").alias(file), F.col("_metadata.row_index").alias(at))
-            .join(kept, [file, at], "left_semi").select(*map(col, docs.columns)))
+    kept = first.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.row").alias(row))
+    return stored.join(kept, row, "left_semi").select(*map(col, docs.columns))
 
 
 def near_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,3 +47,9 @@ def col(name: str) -> Column:
 def fold(doc_id: Column, folds: int) -> Column:
     """Which of ``folds`` parts a document falls in: crc32 of its id as text; null ids are part 0."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def with_row(stored: DataFrame, name: str) -> DataFrame:
+    """A stored table with each row's file and place in it, under ``name``; the table may use any other name."""
+    place = stored.metadataColumn("_metadata")
+    return stored.select("*", F.struct(place["file_name"].alias("file"), place["row_index"].alias("at")).alias(name))

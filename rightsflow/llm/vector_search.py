@@ -119,7 +119,7 @@ def query_blocks(queries: DataFrame, block_queries: int) -> Iterator[tuple[np.nd
 
     def packed() -> tuple[np.ndarray, np.ndarray]:
         vectors = pd.Series([r.vector for r in block])
-        return np.array([r.id for r in block], np.int64), matrix(vectors, int(vectors.map(len).max()))
+        return np.array([r.id for r in block], np.int64), matrix(vectors, max(1, int(vectors.map(len).max())))
 
     for row in queries.toLocalIterator():
         block.append(row)
@@ -135,7 +135,7 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 10, id_col: str = "
     """``query_id, rank, vec_id, score``: the k highest inner products of each query, ties to smaller ids."""
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(col(id_col).cast("long").alias("id"), col(vector_col).cast("array<double>").alias("vector"), is_query.alias("is_query")).where(
-        F.col("id").isNotNull() & F.col("vector").isNotNull() & (F.size("vector") > 0) & usable)
+        F.col("id").isNotNull() & F.col("vector").isNotNull() & usable)
     queries = rows.where("is_query").groupBy("id").agg(F.min("vector").alias("vector"))
     hits = vectors.sparkSession.createDataFrame([], HITS)
     for ids, block in query_blocks(queries, block_queries):

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rightsflow.sources.staging import stage
@@ -10,7 +11,7 @@ from rightsflow.sources.tables import Tables
 
 
 def test_every_stage_decides_and_keeps_the_columns(spark, sf_dir):
-    docs = Tables(spark, sf_dir).documents
+    docs = Tables(spark, sf_dir).documents.withColumn("_metadata", F.lit("a column with a name that files use"))
     columns, counts = docs.columns, [docs.count()]
     for name, step in corpus_pipeline.STAGES:
         docs = stage(step(spark, docs, sf_dir), "test_stage")
@@ -26,3 +27,10 @@ def test_nulls_and_repeated_rows(spark, sf_dir, folder):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables here")
     assert corpus_pipeline.run(spark, odd).count() > 100
+
+
+def test_empty_table(spark, sf_dir):
+    docs = Tables(spark, sf_dir).documents.where("false")
+    for _, step in corpus_pipeline.STAGES:
+        docs = stage(step(spark, docs, sf_dir), "test_stage")
+    assert docs.count() == 0

@@ -30,6 +30,16 @@ def test_mixture_reaches_target_weights_and_repeats(spark):
     assert ids != sorted(ids)
 
 
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    df = spark.createDataFrame([(None, f"text {i}", "a") for i in range(5000)], "doc_id long, text string, source string")
+    assert abs(mix_sources(df).count() - 5000) < 350
+    copies = {r.text: r["count"] for r in mix_sources(df).groupBy("text").count().collect()}
+    # About one in e documents has no copy at a mean of one, and the plain draw gives the same numbers.
+    first, steps = poisson_steps(1.0)
+    hashes = df.select("text", F.shiftrightunsigned(F.xxhash64(F.lit(17), "doc_id", "text"), 11).alias("h")).collect()
+    assert copies == {r.text: n for r in hashes if (n := first + sum(s < (r.h + 0.5) / 2**53 for s in steps))}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (1, None, None), (None, "", "a"), (3, "x" * 100_000, "a"), (4, "abc", "b")]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from rightsflow.llm.personal_data import digest, find_personal_data, written
+from rightsflow.llm.personal_data import context, digest, find_personal_data, written
 from rightsflow.llm.spans import match_spans
 
 
@@ -52,6 +52,13 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert rows[101] == [[]] and len(rows[5][0]) == 1
 
 
+def test_context_words_are_whole(spark):
+    long = "w" * 80
+    texts = {f"{long} call 5": f"{long} call", f"so {long}me call 5": f"{long}me call", "me call 5": "me call", "call 5": "", f"a {long} {long} 5": f"{long} {long}"}
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.words for r in df.select("text", context(F.col("text"), F.length("text") - 1).alias("words")).collect()} == texts
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -11,7 +11,7 @@ from rightsflow.llm.vector_search import nearest
 
 def plain(rows, k):
     ok = [(i, [math.floor(1024 * x) for x in v]) for i, v in rows
-          if i is not None and v and all(x is not None and math.isfinite(x) for x in v)]
+          if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)]
     out = []
     for i, v in {i: v for i, v in ok if i % 10 == 0}.items():
         scores = sorted((-sum(a * b for a, b in zip(v, w)), j) for j, w in ok if j != i)[:k]
