@@ -1,8 +1,7 @@
 """The monthly reports over daily estimates instead of final statements.
 
 Final reports read statement lines of an ``upload_month``; estimated reports read the
-attributed daily fact table (``rightsflow.plans.daily``) and filter on ``day`` within
-the month. Lines are shaped like typed statement lines (report type
+stored daily facts (``rightsflow.plans.daily_facts``) of the month's days. Lines are shaped like typed statement lines (report type
 ``estimated_ads``; YouTube-split revenue is the estimated YouTube ad revenue; the owner
 channel is the attributed owner channel), so the report logic is shared.
 """
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from rightsflow.functions import parse as P
 from rightsflow.operators.daily import in_month
 from rightsflow.operators.reports import DEFAULT_MONTH, _sums, rank_within_tenant
-from rightsflow.plans.daily import load_daily_estimates_job
+from rightsflow.plans.daily_facts import month_facts
 
 ESTIMATED = "estimated_ads"
 
@@ -71,32 +70,32 @@ def revenue_by_label(facts: DataFrame, month: int = DEFAULT_MONTH) -> DataFrame:
 
 
 def revenue_daily_estimated_job(spark, base_dir: str) -> DataFrame:
-    return revenue_daily(load_daily_estimates_job(spark, base_dir, DEFAULT_MONTH))
+    return revenue_daily(month_facts(spark, base_dir, DEFAULT_MONTH))
 
 
 def monthly_summary_estimated_job(spark, base_dir: str) -> DataFrame:
-    return monthly_summary(load_daily_estimates_job(spark, base_dir, DEFAULT_MONTH))
+    return monthly_summary(month_facts(spark, base_dir, DEFAULT_MONTH))
 
 
 def top_assets_estimated_job(spark, base_dir: str) -> DataFrame:
-    return top_assets(load_daily_estimates_job(spark, base_dir, DEFAULT_MONTH))
+    return top_assets(month_facts(spark, base_dir, DEFAULT_MONTH))
 
 
 def top_channels_estimated_job(spark, base_dir: str) -> DataFrame:
-    return top_channels(load_daily_estimates_job(spark, base_dir, DEFAULT_MONTH))
+    return top_channels(month_facts(spark, base_dir, DEFAULT_MONTH))
 
 
 def revenue_by_label_estimated_job(spark, base_dir: str) -> DataFrame:
-    return revenue_by_label(load_daily_estimates_job(spark, base_dir, DEFAULT_MONTH))
+    return revenue_by_label(month_facts(spark, base_dir, DEFAULT_MONTH))
 
 
 def top_videos_estimated_job(spark, base_dir: str) -> DataFrame:
-    return top_items(load_daily_estimates_job(spark, base_dir, DEFAULT_MONTH), "video_id")
+    return top_items(month_facts(spark, base_dir, DEFAULT_MONTH), "video_id")
 
 
 def top_countries_estimated_job(spark, base_dir: str) -> DataFrame:
-    return top_items(load_daily_estimates_job(spark, base_dir, DEFAULT_MONTH), "country", limit=50)
+    return top_items(month_facts(spark, base_dir, DEFAULT_MONTH), "country", limit=50)
 
 
 def top_artists_estimated_job(spark, base_dir: str) -> DataFrame:
-    return top_items(load_daily_estimates_job(spark, base_dir, DEFAULT_MONTH), "artist")
+    return top_items(month_facts(spark, base_dir, DEFAULT_MONTH), "artist")

@@ -24,8 +24,8 @@ from rightsflow.functions.versions import latest_deliveries
 from rightsflow.operators.attribution import (attribute_weighted, claim_table, infer_claims, owner_channel_of,
                                               partner_channels)
 from rightsflow.operators.catalog import latest_asset_metadata, latest_video_metadata, upsert_channel_labels
-from rightsflow.operators.daily import channel_residuals, in_month, with_rescaled_views
-from rightsflow.sources.partitions import replace_partitions
+from rightsflow.operators.daily import channel_residuals, with_rescaled_views
+from rightsflow.sources.partitions import land
 from rightsflow.sources.staging import stage
 from rightsflow.sources.tables import Tables
 
@@ -92,16 +92,12 @@ def load_daily_estimates(revenue: DataFrame, claims: DataFrame, owner_revenue: D
     return out.select(*[F.col(c).cast(P.MONEY_SUM).alias(c) if c in MONEY_COLUMNS else F.col(c) for c in FACT_COLUMNS])
 
 
-def write_daily_estimates(facts: DataFrame, path: str) -> None:
-    """Replace the loaded tenant-days in the daily fact table; other days stay as they are."""
-    replace_partitions(facts, path, ["cms_id", "day"], ["video_id", "asset_id"])
+def load_daily_estimates_job(spark, base_dir: str) -> DataFrame:
+    """Attribute all days and store them by tenant-day; returns the stored facts.
 
-
-def load_daily_estimates_job(spark, base_dir: str, month: int | None = None) -> DataFrame:
-    """Attributed facts of all days, or of one month: the daily tables are then read for that month only."""
+    ``rightsflow.plans.daily_facts`` keeps such a table current and loads only days with a new delivery.
+    """
     t = Tables(spark, base_dir)
-    revenue, owner_revenue, device_views = (
-        daily if month is None else daily.where(in_month("day", month))
-        for daily in (t.video_revenue_daily, t.owner_revenue_daily, t.device_views_daily))
-    return load_daily_estimates(revenue, t.claim_snapshots, owner_revenue, t.asset_snapshots, t.video_snapshots, device_views,
-                                t.channel_labels)
+    facts = load_daily_estimates(t.video_revenue_daily, t.claim_snapshots, t.owner_revenue_daily, t.asset_snapshots, t.video_snapshots,
+                                 t.device_views_daily, t.channel_labels)
+    return land(facts, "daily_facts", ["cms_id", "day"])

@@ -12,8 +12,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rightsflow.streaming.common import new_run_folder
 
@@ -46,6 +48,21 @@ def replace_periods(df: DataFrame, path: str, period_cols: Sequence[str]) -> Dat
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def read_periods(spark: SparkSession, path: str, schema: str | T.StructType, where: Column | None = None) -> DataFrame:
+    """The table of periods at ``path``, empty if none was stored yet.
+
+    ``where`` may filter on the folders' columns (``day_period`` and so on): other folders are not read.
+    """
+    schema = spark.createDataFrame([], schema).schema
+    try:
+        table = spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return (table if where is None else table.where(where)).select(*schema.names)
+
+
 def rewrite_changed(corrected: DataFrame, changed: Column, path: str, period_cols: Sequence[str]) -> DataFrame:
     """Replace only those periods of the table at ``path`` that hold a ``changed`` row of ``corrected``.
 

@@ -9,6 +9,7 @@ from rightsflow.operators import estimated_reports as E
 from rightsflow.operators.attribution import active_claims_as_of
 from rightsflow.operators.daily import in_month
 from rightsflow.plans.daily import load_daily_estimates_job
+from rightsflow.plans.daily_facts import month_facts
 from rightsflow.sources.tables import Tables
 from rightsflow.streaming.speed_layer import active_claims_for_days
 from tests.cases import FOLDERS, folder_path
@@ -27,7 +28,7 @@ def test_claims_of_many_days_equal_those_of_each_day(spark, folder):
 
 
 def test_one_month_of_estimates(spark, small_dir):
-    month = load_daily_estimates_job(spark, small_dir, 202403)
+    month = month_facts(spark, small_dir, 202403)
     whole = load_daily_estimates_job(spark, small_dir).where(in_month("day", 202403))
     assert sorted(map(repr, month.collect())) == sorted(map(repr, whole.collect()))
     best = E.top_items(month, "country", limit=3).collect()

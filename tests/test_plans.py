@@ -1,5 +1,3 @@
-import os
-
 from pyspark.sql import functions as F
 
 from rightsflow.functions.versions import latest_deliveries
@@ -22,14 +20,6 @@ def test_daily_load_conserves_revenue(spark, sf_dir):
     facts.unpersist()
 
 
-def test_daily_load_rewrite_is_idempotent(spark, sf_dir, scratch):
-    path = os.path.join(scratch, "daily")
-    for _ in range(2):
-        daily.write_daily_estimates(daily.load_daily_estimates_job(spark, sf_dir), path)
-    written = spark.read.parquet(path)
-    assert written.count() == daily.load_daily_estimates_job(spark, sf_dir).count()
-
-
 def test_subscription_load_keeps_lines_and_money(spark, sf_dir):
     t = Tables(spark, sf_dir)
     facts = monthly.load_subscription_statement_job(spark, sf_dir)
