@@ -370,13 +370,11 @@ def impute_engagement(revenue: DataFrame, device_views: DataFrame, interactions:
     return out.drop("_own", "_sum", "_dv", "_ds").withColumnRenamed("_share", "view_share")
 
 
-def allocate_asset_residuals(owner_revenue: DataFrame, revenue: DataFrame, claims: DataFrame,
-                             threshold: float = 0.01) -> DataFrame:
+def allocate_asset_residuals(owner_revenue: DataFrame, revenue: DataFrame, claims: DataFrame) -> DataFrame:
     """Spread each asset-day's unattributed revenue over its claims by view weights (opt-in).
 
     Residual per component = asset report − attributed rows of the asset, floored at 0,
-    times the claim's view weight in the asset's latest claim snapshot up to the day; kept
-    when the total residual exceeds ``threshold``. An asset without claims by then keeps
+    times the claim's view weight in the asset's latest claim snapshot up to the day. An asset without claims by then keeps
     one row with no video.
     """
     key = ["cms_id", "day", "asset_id"]
@@ -385,7 +383,7 @@ def allocate_asset_residuals(owner_revenue: DataFrame, revenue: DataFrame, claim
     res = asset_revenue_daily(owner_revenue).join(attributed, key, "left")
     res = res.select(*key, *[F.greatest(F.col(f"a_{k}") - F.coalesce(F.col(f"v_{k}"), F.lit(0)), F.lit(0))
                              .cast(P.MONEY_SUM).alias(f"r_{k}") for k in COMPONENTS])
-    res = res.where(F.col("r_total") > F.lit(threshold))
+    res = res.where(F.greatest(*[F.col(f"r_{k}") for k in COMPONENTS]) > 0)
     weights = claim_view_weights(claims)
     # Residual days and snapshot days of an asset in one order: each takes the last snapshot before it.
     days = res.select(*key, F.lit(None).cast("date").alias("snapshot_day")).unionByName(

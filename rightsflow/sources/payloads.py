@@ -29,6 +29,14 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("channelTransactions", T.ArrayType(CHANNEL_TOTAL)),
 ])
 
+# Names that senders of live metrics use for these fields.
+SENT_NAMES = {
+    "video_id": "video", "creator_content_type": "creatorContentType", "monetized_playbacks": "monetizedPlaybacks",
+    "estimated_partner_revenue": "estimatedRevenue", "estimated_partner_ad_revenue": "estimatedAdRevenue",
+    "estimated_partner_red_revenue": "estimatedRedPartnerRevenue",
+    "estimated_partner_transaction_revenue": "estimatedTransactionRevenue",
+}
+
 # The typed metric fields of a payload row: name, kind.
 METRIC_FIELDS = [
     ("video_id", "text"), ("asset_id", "text"), ("channel_id", "text"), ("country", "text"),
@@ -41,6 +49,16 @@ METRIC_FIELDS = [
 ]
 
 
+def archived_payloads(files: DataFrame) -> DataFrame:
+    """Payloads of archived live-metrics files; a later upload of a tenant-day has a greater ``seq``.
+
+    Files uploaded at the same time are told apart by their names, as parts of one payload.
+    """
+    sent = files.where("file_type = 'live_metrics'").select("cms_id", "uploaded_at", "file_name", F.from_json("content", PAYLOAD_SCHEMA).alias("p"))
+    own = {"cms_id": F.col("cms_id"), "seq": F.unix_micros("uploaded_at"), "part": F.hash("file_name")}
+    return sent.select(*[own.get(f.name, F.col(f"p.{f.name}")).alias(f.name) for f in PAYLOAD_SCHEMA])
+
+
 def scan_metric_payload(payloads: DataFrame) -> DataFrame:
     """One typed row per payload row, with its tenant, day, sequence number and position."""
     rows = payloads.select("cms_id", P.parse_day("day").alias("day"), "seq", F.coalesce("part", F.lit(0)).alias("part"),
@@ -48,7 +66,7 @@ def scan_metric_payload(payloads: DataFrame) -> DataFrame:
     m = F.map_from_arrays(F.col("columns"), F.col("_row"))
     fields = []
     for name, kind in METRIC_FIELDS:
-        v = F.try_element_at(m, F.lit(name))
+        v = F.coalesce(F.try_element_at(m, F.lit(name)), F.try_element_at(m, F.lit(SENT_NAMES.get(name, name))))
         if kind == "text":
             fields.append(P.text(v).alias(name))
         elif kind == "count":

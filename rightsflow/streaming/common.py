@@ -1,4 +1,4 @@
-"""Where streaming jobs keep their checkpoints and sink tables."""
+"""Where streaming jobs keep their state."""
 
 from __future__ import annotations
 

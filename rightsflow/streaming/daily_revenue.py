@@ -7,9 +7,9 @@ replace the day.
 
 Per micro-batch (``foreachBatch``):
 
-1. land the batch's rows under its batch id;
-2. take all landed rows of the tenant-days it touches, and of them each tenant-day's
-   latest delivery: one delivery may be spread over many files and batches;
+1. land the batch's rows by tenant-day;
+2. take all landed rows of the tenant-days it touches (other days are not read), and of
+   them each tenant-day's latest delivery: one delivery may be spread over many files and batches;
 3. overwrite exactly those ``(cms_id, day)`` partitions of the sink.
 
 A rerun of a batch after a failure writes the same partitions with the same rows, and
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from rightsflow.functions.versions import latest_deliveries
 from rightsflow.sources.partitions import replace_partitions
+from rightsflow.streaming.landing import land_batch, run_stream
 
 OUTPUT_COLUMNS = ["delivery_id", "cms_id", "day", "video_id", "asset_id", "country", "views", "monetized_playbacks",
                   "estimated_partner_revenue", "estimated_partner_red_revenue",
@@ -32,10 +33,7 @@ OUTPUT_COLUMNS = ["delivery_id", "cms_id", "day", "video_id", "asset_id", "count
 
 def apply_deliveries(batch: DataFrame, batch_id: int, sink: str, landed: str) -> None:
     """Land one batch of delivery rows and rebuild the tenant-days that it touches."""
-    replace_partitions(batch.withColumn("_batch", F.lit(int(batch_id))), landed, ["_batch"], ["day", "cms_id"])
-    so_far = batch.sparkSession.read.parquet(landed)
-    touched = so_far.where(F.col("_batch") == int(batch_id)).select("cms_id", "day").distinct()
-    rows = latest_deliveries(so_far.join(touched, ["cms_id", "day"], "left_semi"))
+    rows = latest_deliveries(land_batch(batch, batch_id, landed, ["cms_id", "day"]))
     out = rows.withColumn("asset_id", F.coalesce("asset_id", F.lit(""))).select(*OUTPUT_COLUMNS)
     replace_partitions(out, sink, ["cms_id", "day"], ["video_id"])
 
@@ -43,15 +41,9 @@ def apply_deliveries(batch: DataFrame, batch_id: int, sink: str, landed: str) ->
 def start_daily_revenue_stream(spark: SparkSession, source_dir: str, schema, sink: str, checkpoint: str,
                                file_glob: str | None = None, available_now: bool = True, max_files: int = 64):
     """Start the stream from ``source_dir`` (Parquet files of delivery rows) into ``sink``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(source_dir)
     landed = sink.rstrip("/") + "_landed"
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: apply_deliveries(df, batch_id, sink, landed)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return run_stream(spark, source_dir, schema, checkpoint, lambda df, batch_id: apply_deliveries(df, batch_id, sink, landed), file_glob,
+                      available_now, max_files)
 
 
 def read_current(spark: SparkSession, sink: str) -> DataFrame:

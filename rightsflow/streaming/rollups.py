@@ -1,43 +1,37 @@
 """Keep the daily summary rollup of ads statement lines current as lines stream in.
 
-Per micro-batch (``foreachBatch``) the batch's lines are staged under their batch id,
-then the rollup of every touched statement period ``(cms_id, upload_month)`` is
-recomputed from all staged lines of that period and its partitions replaced. Staging
-by batch id makes a rerun of a batch overwrite its own staged lines instead of adding
-them twice; the stream checkpoint lets a restarted job resume after the last batch.
+Sums add up, so each batch is summed first and only its sums are kept, by statement period
+``(cms_id, upload_month)``. The rollup of the periods that a batch touches is the sum of their
+batches. A batch that runs again replaces its own sums instead of adding to them, and the stream's
+checkpoint lets a restarted job go on after the last batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from rightsflow.functions import parse as P
 from rightsflow.operators.reports import rollup_daily_summary
 from rightsflow.sources.partitions import replace_partitions
+from rightsflow.streaming.landing import land_batch, run_stream
 
 PERIOD = ["cms_id", "upload_month"]
 
 
 def apply_lines(batch: DataFrame, batch_id: int, staged: str, rollup: str) -> None:
-    """Stage one batch of lines and recompute the rollup of the periods it touches."""
-    spark = batch.sparkSession
-    lines = batch.withColumn("_batch", F.lit(int(batch_id)))
-    replace_partitions(lines, staged, [*PERIOD, "_batch"])
-    touched = batch.select(*PERIOD).distinct()
-    period_lines = spark.read.parquet(staged).join(touched, PERIOD, "left_semi").drop("_batch")
-    replace_partitions(rollup_daily_summary(period_lines), rollup, PERIOD, ["day"])
+    """Store the sums of one batch of lines and renew the rollup of the periods it touches."""
+    sums = land_batch(rollup_daily_summary(batch), batch_id, staged, PERIOD)
+    total = sums.groupBy(*PERIOD, "day", "report_type").agg(
+        P.sum_count("rows").alias("rows"), P.sum_count("views").alias("views"),
+        P.sum_money("yt_revenue").alias("yt_revenue"), P.sum_money("partner_revenue").alias("partner_revenue"))
+    replace_partitions(total, rollup, PERIOD, ["day"])
 
 
 def start_rollup_stream(spark: SparkSession, source_dir: str, schema, staged: str, rollup: str, checkpoint: str,
                         file_glob: str | None = None, available_now: bool = True):
     """Start the rollup stream over Parquet files of ads lines in ``source_dir``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    writer = (reader.parquet(source_dir).writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: apply_lines(df, batch_id, staged, rollup)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return run_stream(spark, source_dir, schema, checkpoint, lambda df, batch_id: apply_lines(df, batch_id, staged, rollup), file_glob,
+                      available_now)
 
 
 def read_rollup(spark: SparkSession, rollup: str) -> DataFrame:

@@ -6,14 +6,15 @@ For the newest payload of each tenant-day that a micro-batch touches, the batch
 2. splits every measure equally over the video's active claims as of the day (the
    video's catalog asset when it has no claim, else ``Unknown Asset - <video>``);
 3. adds one remainder row per channel for what the caller's channel totals exceed
-   the attributed rows by (non-negative per component, kept above one cent);
+   the attributed rows by (non-negative per component);
 4. audits the tenant-day against the caller's total.
 
 Batch and speed loads write the same daily table, and the last writer of a tenant-day
 wins. A payload is complete for its tenant-day and carries a sequence number. Its parts
-may arrive over several batches: each batch lands its parts, and the tenant-day is built
-from all landed parts of the newest payload. Replaying a batch rewrites the same
-partitions; there is no watermark, because a late restatement must still replace its day.
+may arrive over several batches, so the parts of each tenant-day's newest payload are kept as
+state; replaced parts are dropped from it. A batch reads the state of the days it touches, and
+nothing of others. Replaying a batch rewrites the same partitions; there is no watermark, because
+a late restatement must still replace its day.
 """
 
 from __future__ import annotations
@@ -23,9 +24,13 @@ from pyspark.sql import functions as F
 
 from rightsflow.functions import parse as P
 from rightsflow.operators.attribution import cap_transaction_revenue, owner_channel_of, partner_channels
-from rightsflow.sources.partitions import replace_partitions
-from rightsflow.sources.payloads import (PAYLOAD_SCHEMA, scan_channel_totals, scan_metric_payload,
+from rightsflow.sources.partitions import read_periods, replace_partitions, replace_periods
+from rightsflow.sources.payloads import (PAYLOAD_SCHEMA, archived_payloads, scan_channel_totals, scan_metric_payload,
                                          scan_payload_totals)
+from rightsflow.sources.staging import stage
+from rightsflow.sources.tables import Tables
+from rightsflow.streaming.common import new_run_folder, stream_source
+from rightsflow.streaming.landing import run_stream, touched_range
 
 UNKNOWN_ASSET_PREFIX = "Unknown Asset - "
 MONEY = ["estimated_partner_revenue", "estimated_partner_ad_revenue", "estimated_partner_red_revenue",
@@ -65,8 +70,7 @@ def active_claims_for_days(claims: DataFrame, video_days: DataFrame) -> DataFram
                          n.alias("claims_on_video"))
 
 
-def speed_layer_batch(payloads: DataFrame, claims: DataFrame, asset_snapshots: DataFrame,
-                      threshold: float = 0.01) -> DataFrame:
+def speed_layer_batch(payloads: DataFrame, claims: DataFrame, asset_snapshots: DataFrame) -> DataFrame:
     """Attributed rows plus channel remainder rows for the newest payload of each tenant-day."""
     current = newest_payloads(payloads)
     rows = scan_metric_payload(current)
@@ -116,7 +120,7 @@ def speed_layer_batch(payloads: DataFrame, claims: DataFrame, asset_snapshots: D
         F.greatest(F.col("ad_revenue") - F.coalesce("_a", F.lit(0)), F.lit(0)).alias("_ra"),
         F.greatest(F.col("red_revenue") - F.coalesce("_r", F.lit(0)), F.lit(0)).alias("_rr"))
     rem = rem.withColumn("_rx", F.greatest(F.col("_rt") - F.col("_ra") - F.col("_rr"), F.lit(0)))
-    remainders = rem.where(F.col("_rt") > F.lit(threshold)).select(
+    remainders = rem.where(F.col("_rt") > 0).select(
         "cms_id", "day", "seq", F.lit("").alias("video_id"), F.lit("").alias("asset_id"), "channel_id",
         F.col("channel_id").alias("owner_channel_id"), F.lit("ZZ").alias("country"),
         F.lit("Channel Adjustment").alias("claim_origin"), F.lit(1).cast("bigint").alias("claims_on_video"),
@@ -145,26 +149,35 @@ def audit_speed_layer(attributed: DataFrame, payloads: DataFrame, threshold: flo
 
 
 def apply_payloads(batch: DataFrame, batch_id: int, claims: DataFrame, asset_snapshots: DataFrame,
-                   sink: str, landed: str) -> None:
-    """Land one batch of payload parts, and rebuild and audit the tenant-days that it touches."""
-    parts = batch.withColumn("_day", P.parse_day("day")).withColumn("_batch", F.lit(int(batch_id)))
-    replace_partitions(parts, landed, ["_batch"], ["_day", "cms_id"])
-    so_far = batch.sparkSession.read.parquet(landed)
-    touched = so_far.where(F.col("_batch") == int(batch_id)).select("cms_id", "_day").distinct()
-    current = newest_payloads(so_far.join(touched, ["cms_id", "_day"], "left_semi").select(*batch.columns))
-    out = speed_layer_batch(current, claims, asset_snapshots)
-    replace_partitions(out, sink, ["cms_id", "day"], ["video_id"])
-    days = touched.withColumnRenamed("_day", "day")
-    written = batch.sparkSession.read.parquet(sink).join(days, ["cms_id", "day"], "left_semi")
+                   sink: str, state: str) -> None:
+    """Renew the state of the tenant-days that a batch of payload parts touches, and rebuild and audit them."""
+    spark = batch.sparkSession
+    parts = batch.withColumns({"on_day": P.parse_day("day"), "_batch": F.lit(int(batch_id)).cast("long")})
+    touched = parts.select("cms_id", "on_day").distinct()
+    # Parts that an earlier run of this batch left in the state come again with the batch.
+    known = read_periods(spark, state, parts.schema, touched_range(touched, "on_day")).where(F.col("_batch") != int(batch_id))
+    current = stage(newest_payloads(known.join(touched, ["cms_id", "on_day"], "left_semi").unionByName(parts)), "speed_payloads")
+    replace_periods(current, state, ["cms_id", "on_day"])
+    replace_partitions(speed_layer_batch(current, claims, asset_snapshots), sink, ["cms_id", "day"], ["video_id"])
+    days = current.select("cms_id", F.col("on_day").alias("day")).distinct()
+    written = spark.read.parquet(sink).join(days, ["cms_id", "day"], "left_semi")
     replace_partitions(audit_speed_layer(written, current), f"{sink.rstrip('/')}_audit", ["cms_id", "day"])
 
 
-def start_speed_layer(spark: SparkSession, payload_dir: str, claims: DataFrame, asset_snapshots: DataFrame,
-                      sink: str, checkpoint: str, available_now: bool = True, max_files: int = 64):
-    """Stream JSON payload files from ``payload_dir`` into the daily table at ``sink``."""
-    landed = sink.rstrip("/") + "_landed"
-    stream = spark.readStream.schema(PAYLOAD_SCHEMA).option("maxFilesPerTrigger", max_files).json(payload_dir)
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: apply_payloads(df, batch_id, claims, asset_snapshots, sink, landed)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def start_speed_layer(spark: SparkSession, source_dir: str, claims: DataFrame, asset_snapshots: DataFrame, sink: str, checkpoint: str,
+                      schema=PAYLOAD_SCHEMA, fmt: str = "json", read_payloads=lambda rows: rows, file_glob: str | None = None,
+                      available_now: bool = True, max_files: int = 64):
+    """Stream payload files from ``source_dir`` into the daily table at ``sink``; ``read_payloads`` makes payloads of a batch's rows."""
+    state = sink.rstrip("/") + "_state"
+    return run_stream(spark, source_dir, schema, checkpoint, lambda df, batch_id: apply_payloads(
+        read_payloads(df), batch_id, claims, asset_snapshots, sink, state), file_glob, available_now, max_files, fmt)
+
+
+def stream_speed_layer_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the archived live metrics under ``base_dir`` into a fresh daily table."""
+    run = new_run_folder(spark, "speed_layer")
+    t = Tables(spark, base_dir)
+    source, file_glob = stream_source(spark, base_dir, "statement_files")
+    start_speed_layer(spark, source, t.claim_snapshots, t.asset_snapshots, f"{run}/daily", f"{run}/checkpoint", t.statement_files.schema,
+                      "parquet", archived_payloads, file_glob).awaitTermination()
+    return spark.read.parquet(f"{run}/daily").select(*OUTPUT)

@@ -16,7 +16,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="rightsflow-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g", "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"})
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="rf-ckpt-", dir="/tmp"))
     yield session

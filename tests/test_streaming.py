@@ -1,11 +1,13 @@
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from rightsflow.functions.versions import latest_deliveries
+from rightsflow.operators.daily import rollup_asset_daily
 from rightsflow.operators.reports import rollup_daily_summary
 from rightsflow.sources.tables import STATEMENT_SCHEMAS, Tables
-from rightsflow.streaming import daily_revenue, rollups
+from rightsflow.streaming import asset_rollup, daily_revenue, rollups
 from tests.oracle import rows_of_spark
 
 
@@ -86,3 +88,29 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, small_dir, scratch):
     t.ads_lines.repartition(3).write.parquet(os.path.join(scratch, "ads_lines.parquet"))
     assert daily_revenue.stream_daily_revenue_job(spark, scratch).count() == latest_deliveries(t.video_revenue_daily).count()
     assert rollups.stream_rollups_job(spark, scratch).count() == rollup_daily_summary(t.ads_lines).count()
+
+
+def test_asset_rollup_equals_batch_whatever_the_order(spark, small_dir, scratch):
+    revenue = Tables(spark, small_dir).video_revenue_daily
+    # The newest delivery of one day names no asset.
+    last = revenue.orderBy(F.desc("received_at")).limit(1).withColumns({"delivery_id": F.lit(10**12), "received_at": F.expr("received_at + interval 1 day"), "asset_id": F.lit(None).cast("string")})
+    revenue = revenue.unionByName(last)
+    source, sink, ckpt = (os.path.join(scratch, x) for x in ("incoming", "assets", "ckpt"))
+    for part in revenue.randomSplit([0.6, 0.4], 3):
+        part.repartition(4).write.mode("append").parquet(source)
+        asset_rollup.start_asset_rollup(spark, source, revenue.schema, sink, ckpt, max_files=3).awaitTermination()
+    _same(asset_rollup.read_asset_rollup(spark, sink), rollup_asset_daily(revenue))
+
+
+def test_a_batch_reads_only_the_days_it_touches(spark, small_dir, scratch):
+    revenue = Tables(spark, small_dir).video_revenue_daily
+    day = revenue.agg(F.max("day")).first()[0]
+    sink, landed = (os.path.join(scratch, x) for x in ("current", "landed"))
+    daily_revenue.apply_deliveries(revenue, 0, sink, landed)
+    for other in set(glob.glob(f"{landed}/*/*/*/*.parquet")) - set(glob.glob(f"{landed}/*/day_period={day}/*/*.parquet")):
+        with open(other, "wb") as broken:
+            broken.write(b"not read")
+    again = revenue.where(F.col("day") == F.lit(day)).withColumn("delivery_id", F.lit(10**12)).withColumn("received_at", F.expr("received_at + interval 9 days"))
+    daily_revenue.apply_deliveries(again, 1, sink, landed)
+    rows = daily_revenue.read_current(spark, sink).where(F.col("day") == F.lit(day))
+    assert {r.delivery_id for r in rows.collect()} == {10**12}
