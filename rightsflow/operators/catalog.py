@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from rightsflow.functions import parse as P
 from rightsflow.functions.versions import latest_rows, newest_only
+from rightsflow.sources.keyed import merge_into_map
 from rightsflow.sources.partitions import land
-from rightsflow.sources.staging import stage
 from rightsflow.sources.tables import Tables
+from rightsflow.streaming.common import new_run_folder
 
 ASSET_ATTRIBUTES = ["asset_title", "artist", "album", "label", "isrc", "upc", "grid", "custom_id", "genre",
                     "asset_labels"]
@@ -116,24 +117,17 @@ def load_tax_rates(tax_rates: DataFrame) -> DataFrame:
                        ["tax_rate", "tax_amount"], ["tax_rate", "tax_amount"])
 
 
-def upsert_latest(current: DataFrame | None, updates: DataFrame, keys: Sequence[str],
-                  order: Sequence[str]) -> DataFrame:
-    """Last-write-wins merge of ``updates`` into ``current``: the greatest ``order`` per key.
-
-    Applying the same updates again, or in any order, gives the same state.
-    """
-    rows = updates if current is None else current.unionByName(updates)
-    rest = [c for c in rows.columns if c not in keys]
-    return latest_rows(rows, keys, order, rest).select(*rows.columns)
-
-
-def upsert_channel_labels(channel_labels: DataFrame, current: DataFrame | None = None) -> DataFrame:
+def upsert_channel_labels(channel_labels: DataFrame) -> DataFrame:
     """Current label tag per tenant and channel: latest ``updated_at``, ties the greatest label."""
-    state = upsert_latest(current, channel_labels.select("cms_id", "channel_id", "label", "updated_at"),
-                          ["cms_id", "channel_id"], ["updated_at", "label"])
+    state = latest_rows(channel_labels, ["cms_id", "channel_id"], ["updated_at", "label"], ["label", "updated_at"])
     return state.select("cms_id", "channel_id", "label", "updated_at")
 
 
+def merge_channel_labels(versions: DataFrame, path: str) -> DataFrame:
+    """Merge label versions into the map stored at ``path`` and return the map."""
+    return merge_into_map(versions.select("cms_id", "channel_id", "label", "updated_at"), path, ["cms_id", "channel_id"], ["updated_at", "label"])
+
+
 # --- jobs ------------------------------------------------------------------------------
 
 
@@ -170,7 +164,11 @@ def load_tax_rates_job(spark, base_dir: str) -> DataFrame:
 
 
 def upsert_channel_labels_job(spark, base_dir: str) -> DataFrame:
-    return stage(upsert_channel_labels(Tables(spark, base_dir).channel_labels), "channel_labels")
+    """The label map after merging the versions of one half of the year, then those of the other."""
+    versions, path = Tables(spark, base_dir).channel_labels, new_run_folder(spark, "tables/channel_labels")
+    middle = F.lit("2024-04-01T00:00:00Z").cast("timestamp")
+    merge_channel_labels(versions.where(F.col("updated_at") < middle), path)
+    return merge_channel_labels(versions.where(F.col("updated_at") >= middle), path)
 
 
 # --- reference SQL ---------------------------------------------------------------------

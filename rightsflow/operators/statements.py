@@ -47,8 +47,8 @@ def _first_nonempty(*cols) -> Column:
 
 
 def enrich_ads(lines: DataFrame, video_summary: DataFrame, asset_snapshots: DataFrame,
-               video_snapshots: DataFrame, month: int = DEFAULT_MONTH) -> DataFrame:
-    """Ads lines of a month with asset and video attributes filled in; one row per line.
+               video_snapshots: DataFrame, month: int | None = DEFAULT_MONTH) -> DataFrame:
+    """Ads lines of a month, or of all, with asset and video attributes filled in; one row per line.
 
     * ISRC and UPC: the line's own value if non-empty, else the asset catalog's.
     * Artist, title, album, label: the asset catalog (newest snapshot, even if blank).
@@ -62,13 +62,13 @@ def enrich_ads(lines: DataFrame, video_summary: DataFrame, asset_snapshots: Data
     videos = video_catalog_values(video_snapshots).select(
         "cms_id", F.col("video_id").alias("_video_key"), *[F.col(c).alias(f"_v_{c}") for c in VIDEO_CATALOG_COLUMNS])
     summary = collapse_summaries(video_summary, month, fill=False).select(
-        "cms_id", F.col("video_id").alias("_video_key"),
+        "cms_id", "upload_month", F.col("video_id").alias("_video_key"),
         *[F.col(c).alias(f"_s_{c}") for c in ("video_title", "channel_display_name", "category", "uploader",
                                                "video_duration_sec")])
     keyed = lines.withColumns({"_asset_key": P.spread_key("asset_id", "video_id", "country", "day", "partner_rev_total"),
                                "_video_key": P.spread_key("video_id", "asset_id", "country", "day", "partner_rev_total")})
     joined = (keyed.join(assets, ["cms_id", "_asset_key"], "left")
-              .join(summary, ["cms_id", "_video_key"], "left")
+              .join(summary, ["cms_id", "upload_month", "_video_key"], "left")
               .join(videos, ["cms_id", "_video_key"], "left"))
     filled = {
         "isrc": _first_nonempty("isrc", "_a_isrc"),
@@ -325,11 +325,13 @@ def load_ads_statement_job(spark, base_dir: str) -> DataFrame:
 
 
 def conform_ads_lines_job(spark, base_dir: str) -> DataFrame:
-    """All lines with their reason, landed; rejected lines and counts per file and reason stand beside them."""
-    lines = land(conform_ads_lines(Tables(spark, base_dir).ads_lines), "conformed_lines", ["cms_id", "upload_month"])
-    land(lines.where("reason <> ''"), "quarantined_lines", ["cms_id", "upload_month"])
-    land(quarantine_counts(lines), "conformed_counts", ["cms_id", "upload_month"])
-    return lines
+    """Clean lines go to the staging table, the rest to a quarantine; counts per file and reason stand beside them."""
+    lines = conform_ads_lines(Tables(spark, base_dir).ads_lines)
+    clean = land(lines.where("reason = ''"), "conformed_lines", ["cms_id", "upload_month"])
+    rejected = land(lines.where("reason <> ''"), "quarantined_lines", ["cms_id", "upload_month"])
+    both = clean.unionByName(rejected)
+    land(quarantine_counts(both), "conformed_counts", ["cms_id", "upload_month"])
+    return both
 
 
 def unified_revenue_job(spark, base_dir: str) -> DataFrame:

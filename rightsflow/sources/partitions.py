@@ -60,7 +60,9 @@ def read_periods(spark: SparkSession, path: str, schema: str | T.StructType, whe
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    return (table if where is None else table.where(where)).select(*schema.names)
+    if where is None or table.columns == schema.names:  # an empty folder has no columns of its own
+        return table.select(*schema.names)
+    return table.where(where).select(*schema.names)
 
 
 def rewrite_changed(corrected: DataFrame, changed: Column, path: str, period_cols: Sequence[str]) -> DataFrame:
