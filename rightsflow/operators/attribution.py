@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rightsflow.functions import parse as P
+from rightsflow.functions.ordering import BLOCK, in_blocks
 from rightsflow.functions.versions import latest_deliveries, latest_rows
 from rightsflow.operators.daily import COMPONENTS, DEFAULT_DAY, UNCLAIMED_VIDEO, _day
 from rightsflow.sources.partitions import land
@@ -296,40 +297,32 @@ def cap_transaction_revenue(rows: DataFrame, quotas: DataFrame, excluded_channel
     ``least(amount, quota - S)``; the running maximum keeps a refund from reopening an
     exhausted quota.
 
-    The running sums are computed in two levels so no window spans a whole channel-day:
-    rows are bucketed on all ``order`` columns but the last, each bucket's exclusive
-    running sum and its running maximum come from a window over the bucket alone, and a
-    window over the bucket table (one row per bucket) supplies each bucket's offset and
-    the running maximum reached in earlier buckets.
+    The rows are cut into blocks in this order. Running sums and maxima are taken within blocks, and a
+    table with one row for each block and channel-day adds what earlier blocks hold, so a channel-day of very many
+    rows is spread over tasks. Rows that are equal in ``order`` draw in the order in which they are read.
     """
     key = ["cms_id", "day", "channel_id"]
-    order = list(order)
-    bucket, inner = order[:-1], order[-1:]
     q = quotas.select(*key, F.when(F.col("channel_id").isin(list(excluded_channels)), F.lit(0)).otherwise(F.col("quota")).cast(P.MONEY_SUM).alias("_quota"))
-    amount = F.col("estimated_partner_transaction_revenue").cast(P.MONEY_SUM)
-
-    wb = Window.partitionBy(*key, *bucket).orderBy(*inner)
-    r = rows.withColumn("_amt", amount)
-    r = r.withColumn("_s_in", F.coalesce(F.sum("_amt").over(wb.rowsBetween(Window.unboundedPreceding, -1)),
-                                         F.lit(0)).cast(P.MONEY_SUM))
-    r = r.withColumn("_m_in", F.max("_s_in").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
-
-    buckets = r.groupBy(*key, *bucket).agg(F.sum("_amt").alias("_b_sum"), F.max("_s_in").alias("_b_max"))
-    wk = Window.partitionBy(*key).orderBy(*bucket)
-    earlier = wk.rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_off", F.coalesce(F.sum("_b_sum").over(earlier), F.lit(0)).cast(P.MONEY_SUM))
-    buckets = buckets.withColumn("_prev_max", F.max(F.col("_off") + F.col("_b_max")).over(earlier))
-
-    # Order columns may be null (a video-level row has no asset), so buckets meet null-safely.
-    buckets = buckets.select(*[F.col(c).alias(f"_b_{c}") for c in [*key, *bucket]], "_off", "_prev_max")
-    same_bucket = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in [*key, *bucket]])
-    j = (r.join(buckets, same_bucket).drop(*[f"_b_{c}" for c in [*key, *bucket]])
+    numbered = rows.withColumns({"_amt": F.col("estimated_partner_transaction_revenue").cast(P.MONEY_SUM), "_row": F.monotonically_increasing_id()})
+    full_order = [*order, "_row"]
+    r = in_blocks(numbered, [*key, *full_order], "quota_blocks")
+
+    inside = Window.partitionBy(BLOCK, *key).orderBy(*full_order)
+    r = r.withColumn("_s_in", F.coalesce(F.sum("_amt").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast(P.MONEY_SUM))
+    r = r.withColumn("_m_in", F.max("_s_in").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    blocks = r.groupBy(BLOCK, *key).agg(F.sum("_amt").alias("_b_sum"), F.max("_s_in").alias("_b_max"))
+    earlier = Window.partitionBy(*key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_off", F.coalesce(F.sum("_b_sum").over(earlier), F.lit(0)).cast(P.MONEY_SUM))
+    blocks = blocks.withColumn("_prev_max", F.max(F.col("_off") + F.col("_b_max")).over(earlier))
+
+    # A row may have no channel, so blocks meet null-safely.
+    blocks = blocks.select(*[F.col(c).alias(f"_b_{c}") for c in [BLOCK, *key]], "_off", "_prev_max")
+    same_block = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in [BLOCK, *key]])
+    j = (r.join(blocks, same_block).drop(*[f"_b_{c}" for c in [BLOCK, *key]])
          .join(q, key, "left").withColumn("_quota", F.coalesce("_quota", F.lit(0).cast(P.MONEY_SUM))))
-    s_total = F.col("_off") + F.col("_s_in")
-    m_total = F.greatest(F.coalesce("_prev_max", F.col("_off") + F.col("_m_in")), F.col("_off") + F.col("_m_in"))
-    capped = F.when(m_total >= F.col("_quota"), F.lit(0)).otherwise(F.least(F.col("_amt"), F.col("_quota") - s_total))
-    return (j.withColumn("capped_transaction_revenue", capped.cast(P.MONEY_SUM))
-            .drop("_amt", "_s_in", "_m_in", "_off", "_prev_max", "_quota"))
+    reached = F.greatest("_prev_max", F.col("_off") + F.col("_m_in"))
+    capped = F.when(reached >= F.col("_quota"), F.lit(0)).otherwise(F.least(F.col("_amt"), F.col("_quota") - F.col("_off") - F.col("_s_in")))
+    return j.withColumn("capped_transaction_revenue", capped.cast(P.MONEY_SUM)).select(*rows.columns, "capped_transaction_revenue")
 
 
 def impute_engagement(revenue: DataFrame, device_views: DataFrame, interactions: DataFrame | None = None) -> DataFrame:

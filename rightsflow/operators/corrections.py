@@ -8,8 +8,10 @@ land the lines as delivered and rewrite only the tenant-months that a correction
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rightsflow.functions import parse as P
@@ -106,7 +108,7 @@ def default_resolutions(subs: DataFrame, n: int = 10) -> DataFrame:
 
 def apply_resolutions(subs: DataFrame, mappings=None) -> DataFrame:
     """Premium lines of all months with manual mappings applied; see ``resolve_lines``."""
-    return resolve_lines(subs, mappings).drop("resolved")
+    return resolve_lines(subs, mappings).drop("changed")
 
 
 def resolve_lines(subs: DataFrame, mappings=None) -> DataFrame:
@@ -115,7 +117,7 @@ def resolve_lines(subs: DataFrame, mappings=None) -> DataFrame:
     A line matches on its asset id, or its video id when it has no asset. A match always
     sets ``asset_labels``; the artist only when the mapping supplies one. ``mappings`` is
     a list of ``(resolve_id, asset_label, artist)`` or a DataFrame; repeated ids are rejected.
-    ``resolved`` tells whether a mapping matched.
+    ``changed`` tells whether a mapping gave the line another value.
     """
     spark = subs.sparkSession
     if mappings is None:
@@ -129,10 +131,15 @@ def resolve_lines(subs: DataFrame, mappings=None) -> DataFrame:
     rid = F.when(P.nonempty("asset_id").isNotNull(), F.col("asset_id")).otherwise(F.col("video_id"))
     j = subs.withColumn("_rid", rid).join(m, "_rid", "left")
     hit = F.col("_label").isNotNull()
-    return j.select("cms_id", "upload_month", "video_id", "asset_id",
-                    F.when(hit, F.col("_label")).otherwise(F.col("asset_labels")).alias("asset_labels"),
-                    F.when(hit & (P.text("_artist") != ""), F.col("_artist")).otherwise(F.col("artist")).alias("artist"),
-                    hit.alias("resolved"))
+    new = {"asset_labels": F.when(hit, F.col("_label")).otherwise(F.col("asset_labels")),
+           "artist": F.when(hit & (P.text("_artist") != ""), F.col("_artist")).otherwise(F.col("artist"))}
+    return j.select("cms_id", "upload_month", "video_id", "asset_id", *[v.alias(c) for c, v in new.items()], differs(new, j).alias("changed"))
+
+
+def differs(new: Mapping[str, Column], lines: DataFrame) -> Column:
+    """Whether any of the ``new`` values is not the line's own."""
+    own = {c: F.col(c) if c in lines.columns else F.lit("") for c in new}
+    return reduce(or_, [~v.eqNullSafe(own[c]) for c, v in new.items()])
 
 
 #: The statement field that each value of a metadata mapping sets.
@@ -149,7 +156,9 @@ def catalog_mappings(asset_snapshots: DataFrame, video_snapshots: DataFrame) ->
 
 
 def resolve_metadata(lines: DataFrame, mappings: DataFrame) -> DataFrame:
-    """Statement lines with their tenant's manual metadata mappings applied; ``resolved`` tells which matched.
+    """Statement lines with their tenant's manual metadata mappings applied.
+
+    ``resolved`` tells which lines matched, ``changed`` which got another value.
 
     A line matches on its asset id, or on its video id when it has no asset. It takes the
     mapping's label tag, even an empty one, and its other values where they are not empty.
@@ -158,13 +167,13 @@ def resolve_metadata(lines: DataFrame, mappings: DataFrame) -> DataFrame:
     by_id = _one_per_id(mappings.where(P.nonempty("resolve_id").isNotNull()).select(
         "cms_id", F.col("resolve_id").alias("_id"), *[F.col(m).alias(f"_{m}") for m in MAPPED_FIELDS.values()], F.lit(True).alias("_hit")),
         "_id", [*(f"_{m}" for m in MAPPED_FIELDS.values()), "_hit"], within=["cms_id"])
-    line_id = F.coalesce(P.nonempty("asset_id"), P.spread_key("video_id", "country", "day", "partner_rev_total"))
+    line_id = F.coalesce(P.nonempty("asset_id"), P.spread_key("video_id", *lines.columns))
     own = {f: F.col(f) if f in lines.columns else F.lit("") for f in MAPPED_FIELDS}
     hit = F.coalesce("_hit", F.lit(False))
     new = {f: F.when(hit, F.col("_asset_label") if f == "asset_labels" else F.coalesce(P.nonempty(f"_{MAPPED_FIELDS[f]}"), value)).otherwise(value)
            for f, value in own.items()}
     return lines.withColumn("_id", line_id).join(by_id, ["cms_id", "_id"], "left").select(
-        *TENANT_MONTH, "video_id", "asset_id", *[value.alias(f) for f, value in new.items()], hit.alias("resolved"))
+        *TENANT_MONTH, "video_id", "asset_id", *[value.alias(f) for f, value in new.items()], hit.alias("resolved"), differs(new, lines).alias("changed"))
 
 
 STATEMENT_TABLES = ("ads_lines", "subscription_lines", "video_summary", "tax_rates")
@@ -212,19 +221,20 @@ def apply_resolutions_job(spark, base_dir: str) -> DataFrame:
     subs = Tables(spark, base_dir).subscription_lines
     path = new_run_folder(spark, "tables/resolved_lines")
     replace_periods(subs.select(*TENANT_MONTH, "video_id", "asset_id", "asset_labels", "artist"), path, TENANT_MONTH)
-    return rewrite_changed(resolve_lines(subs), F.col("resolved"), path, TENANT_MONTH)
+    return rewrite_changed(resolve_lines(subs), F.col("changed"), path, TENANT_MONTH)
 
 
 def resolve_statement_metadata_job(spark, base_dir: str) -> DataFrame:
-    """Both statement tables with the catalogs' metadata; only tenant-months with a matched line are rewritten."""
+    """Both statement tables with the catalogs' metadata; only tenant-months with a changed line are rewritten."""
     t = Tables(spark, base_dir)
     mappings = stage(catalog_mappings(t.asset_snapshots, t.video_snapshots), "metadata_mappings")
     tables = []
     for source, lines in (("ads", t.ads_lines), ("subscription", t.subscription_lines)):
         path = new_run_folder(spark, f"tables/resolved_{source}")
-        replace_periods(resolve_metadata(lines, mappings.where("false")), path, TENANT_MONTH)
-        written = rewrite_changed(resolve_metadata(lines, mappings), F.col("resolved"), path, TENANT_MONTH)
-        tables.append(written.select(F.lit(source).alias("source"), "*"))
+        replace_periods(resolve_metadata(lines, mappings.where("false")).drop("resolved", "changed"), path, TENANT_MONTH)
+        written = rewrite_changed(resolve_metadata(lines, mappings), F.col("changed"), path, TENANT_MONTH)
+        # Applied again the mappings change nothing; they tell which lines they match.
+        tables.append(resolve_metadata(written, mappings).select(F.lit(source).alias("source"), "*").drop("changed"))
     return tables[0].unionByName(tables[1])
 
 

@@ -63,6 +63,12 @@ def current_daily_revenue(revenue: DataFrame) -> DataFrame:
         P.sum_money("estimated_partner_red_revenue").alias("red"))
 
 
+def rounded_quotient(a: Column, b: Column) -> Column:
+    """``a / b`` for whole numbers (``b`` above 0), rounded once, half away from zero."""
+    size = F.call_function("div", F.abs(a).cast("decimal(38,0)") * 2 + b, b.cast("decimal(38,0)") * 2)
+    return F.when(a < 0, -size).otherwise(size)
+
+
 def with_rescaled_views(rows: DataFrame, device_views: DataFrame) -> DataFrame:
     """``rows`` (current delivery rows) with ``views`` spread from the device report.
 
@@ -79,8 +85,8 @@ def with_rescaled_views(rows: DataFrame, device_views: DataFrame) -> DataFrame:
     s = F.col("_s")
     mp = F.col("monetized_playbacks")
     own = F.when(F.col("views") == 0, mp).otherwise(F.col("views"))
-    by_playbacks = F.round((mp.cast("decimal(38,0)") * v) / s.cast("decimal(20,0)"), 0)
-    even = F.round(v.cast("decimal(38,0)") / F.col("_n").cast("decimal(20,0)"), 0)
+    by_playbacks = rounded_quotient(mp.cast("decimal(19,0)") * v.cast("decimal(18,0)"), s)
+    even = rounded_quotient(v, F.col("_n"))
     views = (F.when((v > 0) & (s > 0), by_playbacks).when(v > 0, even).otherwise(own)).cast("bigint")
     return j.withColumn("views", views).drop("_v", "_s", "_n")
 
@@ -331,7 +337,7 @@ def load_coverage(revenue: DataFrame, load_jobs: DataFrame, month: int = DEFAULT
     d1 = F.regexp_extract("description", SYNC_RE, 1)
     d2 = F.regexp_extract("description", SYNC_RE, 2)
     jobs = (load_jobs.where((d1 != "") & (d1 == d2))
-            .withColumn("day", F.to_date(d1, "yyyy-MM-dd")).where(in_month("day", month))
+            .withColumn("day", F.try_to_date(d1, "yyyy-MM-dd")).where(in_month("day", month))
             .withColumn("_rank", _status_rank()).withColumn("_loglen", F.length("detail_logs")))
     job = latest_rows(jobs, ["cms_id", "day"], ["updated_at", "_rank", "_loglen"], ["status", "detail_logs", "job_id"])
     rows = latest_deliveries(revenue.where(in_month("day", month)))
@@ -458,8 +464,8 @@ RESCALE_VIEWS_SQL = f"""WITH r AS {_LATEST},
 p AS (SELECT cms_id, day, video_id, sum(monetized_playbacks) AS s, count(*) AS n FROM r GROUP BY ALL),
 d AS (SELECT cms_id, day, video_id, sum(views) AS v FROM device_views_daily GROUP BY ALL)
 SELECT r.delivery_id, r.cms_id, r.day, r.video_id, r.country, r.monetized_playbacks,
-  (CASE WHEN coalesce(d.v, 0) > 0 AND p.s > 0 THEN round(r.monetized_playbacks::DECIMAL(38,0) * d.v / p.s::DECIMAL(38,0))
-        WHEN coalesce(d.v, 0) > 0 THEN round(d.v::DECIMAL(38,0) / p.n::DECIMAL(38,0))
+  (CASE WHEN coalesce(d.v, 0) > 0 AND p.s > 0 THEN sign(r.monetized_playbacks) * ((2 * abs(r.monetized_playbacks)::HUGEINT * d.v + p.s) // (2 * p.s))
+        WHEN coalesce(d.v, 0) > 0 THEN (2 * d.v + p.n) // (2 * p.n)
         WHEN r.views = 0 THEN r.monetized_playbacks ELSE r.views END)::BIGINT AS views
 FROM r JOIN p USING (cms_id, day, video_id) LEFT JOIN d USING (cms_id, day, video_id)"""
 
@@ -564,7 +570,7 @@ JOB_FAILURE_REPORT_SQL = f"""SELECT cms_id, job_type, month, count(*) FILTER (WH
   coalesce(arg_max(error_message, (updated_at, job_id)) FILTER (WHERE status = 'failed'), '') AS last_error
 FROM {_CURRENT_JOBS} WHERE status <> 'completed' GROUP BY ALL"""
 
-LOAD_COVERAGE_SQL = f"""WITH j AS (SELECT cms_id, regexp_extract(description, '{SYNC_RE}', 1)::DATE AS day, status,
+LOAD_COVERAGE_SQL = f"""WITH j AS (SELECT cms_id, regexp_extract(description, '{SYNC_RE}', 1) AS day_text, try_cast(day_text AS DATE) AS day, status,
     row_number() OVER (PARTITION BY cms_id, regexp_extract(description, '{SYNC_RE}', 1)
       ORDER BY updated_at DESC, {_STATUS_RANK} DESC, length(detail_logs) DESC, status DESC, detail_logs DESC, job_id DESC) AS rn
     FROM load_jobs WHERE regexp_extract(description, '{SYNC_RE}', 1) <> ''

@@ -75,3 +75,11 @@ def test_retraction_leaves_other_periods_alone(spark, scratch):
     assert C.retract_period(spark, {"lines": scratch + "/lines"}, "a", 202403).collect() == [("lines", 9, 3)]
     assert files() == {p: data for p, data in before.items() if "cms_id_period=a/upload_month_period=202403" not in str(p)}
     assert C.retract_period(spark, {"lines": scratch + "/lines"}, "a", 202403).collect() == [("lines", 9, 0)]
+
+
+def test_mappings_that_change_nothing_rewrite_nothing(spark, small_dir):
+    subs = Tables(spark, small_dir).subscription_lines
+    asset = subs.where("asset_id <> ''").first()
+    assert C.resolve_lines(subs, [(asset.asset_id, "another label", "")]).where("changed").count() > 0
+    same = subs.where(F.col("asset_id") == asset.asset_id).where(F.col("asset_labels") == asset.asset_labels)
+    assert C.resolve_lines(same, [(asset.asset_id, asset.asset_labels, "")]).where("changed").count() == 0

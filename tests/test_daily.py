@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from rightsflow.operators import daily as D
+from rightsflow.sources.tables import Tables
 from tests.cases import FOLDERS, check
 
 CASES = [
@@ -29,3 +31,17 @@ CASES = [
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_matches_sql(spark, job, sql, folder):
     check(spark, job, sql, folder)
+
+
+def test_views_are_rounded_once(spark):
+    from rightsflow.operators.daily import rounded_quotient
+    pairs = [(4999999, 10_000_000, 0), (5, 10, 1), (-5, 10, -1), (-4, 10, 0), (7, 2, 4), (0, 3, 0), (10**18, 3, 333333333333333333)]
+    df = spark.createDataFrame(pairs, "a long, b long, want long")
+    assert [r[0] for r in df.select(rounded_quotient(F.col("a"), F.col("b"))).collect()] == [p[2] for p in pairs]
+
+
+def test_coverage_skips_impossible_dates(spark, small_dir):
+    from rightsflow.operators.daily import load_coverage
+    t = Tables(spark, small_dir)
+    job = t.load_jobs.limit(1).withColumn("description", F.lit("Sync range: 2024-02-31 to 2024-02-31"))
+    assert load_coverage(t.video_revenue_daily, t.load_jobs.unionByName(job)).count() == load_coverage(t.video_revenue_daily, t.load_jobs).count()
