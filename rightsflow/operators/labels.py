@@ -66,6 +66,31 @@ def label_payouts(ads: DataFrame, subs: DataFrame, channel_labels: DataFrame, ta
     return out.withColumn("net_revenue", (F.col("ads_revenue") + F.col("premium_revenue") - F.col("us_tax")).cast(P.MONEY_SUM))
 
 
+def suggest_labels(subs: DataFrame) -> DataFrame:
+    """A label tag for each asset (or asset-less video) with untagged premium lines, and the revenue stuck there.
+
+    Evidence are the tenant's tagged lines of the same asset, and those of recordings (ISRCs) that the untagged lines
+    name. Suggested is the tag that earned most in them. Tags are summed per recording first: an asset meets those few sums,
+    not every other asset of the recording.
+    """
+    key = ["cms_id", "resolve_id"]
+    isrc = F.nullif(F.lower(F.regexp_replace(P.text("isrc"), "[ -]", "")), F.lit(""))
+    lines = subs.select("cms_id", F.coalesce(P.nonempty("asset_id"), F.col("video_id")).alias("resolve_id"), isrc.alias("recording"),
+                        F.col("asset_labels").alias("tag"), P.parse_money("partner_rev_total").alias("partner"))
+    untagged, tagged = lines.where("tag = ''"), lines.where("tag <> ''")
+    stuck = untagged.groupBy(*key).agg(F.count(F.lit(1)).alias("untagged_lines"), P.sum_money("partner").alias("stuck_revenue"))
+    named = untagged.where("recording is not null").select(*key, "recording").distinct()
+    sums = [F.count(F.lit(1)).alias("n"), P.sum_money("partner").alias("earned")]
+    of_recordings = named.join(tagged.groupBy("cms_id", "recording", "tag").agg(*sums), ["cms_id", "recording"])
+    # Lines of the asset itself whose recording is among those named are in the sums above already.
+    of_assets = tagged.groupBy(*key, "recording", "tag").agg(*sums).join(named, [*key, "recording"], "left_anti")
+    evidence = (of_recordings.select(*key, "tag", "n", "earned").union(of_assets.select(*key, "tag", "n", "earned"))
+                .groupBy(*key, "tag").agg(P.sum_count("n").alias("n"), P.sum_money("earned").alias("earned")))
+    best = evidence.groupBy(*key).agg(F.min(F.struct((-F.col("earned")).alias("rank"), "tag", "n")).alias("best"))
+    return stuck.join(best, key, "left").select(
+        *key, "untagged_lines", "stuck_revenue", P.text("best.tag").alias("suggested_label"), F.coalesce("best.n", F.lit(0)).alias("evidence_lines"))
+
+
 # --- jobs ------------------------------------------------------------------------------
 
 
@@ -74,6 +99,10 @@ def label_coverage_job(spark, base_dir: str) -> DataFrame:
     return label_coverage(t.ads_lines, t.channel_labels)
 
 
+def suggest_labels_job(spark, base_dir: str) -> DataFrame:
+    return suggest_labels(Tables(spark, base_dir).subscription_lines)
+
+
 def label_payouts_job(spark, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return label_payouts(t.ads_lines, t.subscription_lines, t.channel_labels, t.tax_rates)
@@ -103,3 +132,11 @@ y AS (SELECT x.*, CASE WHEN country = 'US' THEN (p * (trunc(coalesce((SELECT max
 SELECT cms_id, upload_month, tag AS asset_labels, count(*) AS lines, {S.msum("CASE WHEN src = 'Ads' THEN p END")} AS ads_revenue,
   {S.msum("CASE WHEN src <> 'Ads' THEN p END")} AS premium_revenue, {S.msum('tax')} AS us_tax, {S.msum('p - tax')} AS net_revenue
 FROM y GROUP BY ALL"""
+
+SUGGEST_LABELS_SQL = f"""WITH l AS (SELECT row_number() OVER () AS line, cms_id, CASE WHEN coalesce(asset_id, '') <> '' THEN asset_id ELSE video_id END AS rid,
+    nullif(replace(replace(lower(coalesce(isrc, '')), ' ', ''), '-', ''), '') AS i, asset_labels AS tag, {S.money('partner_rev_total')} AS p FROM subscription_lines),
+u AS (SELECT * FROM l WHERE tag = ''),
+e AS (SELECT DISTINCT u.cms_id, u.rid, t.line, t.tag, t.p FROM u JOIN l t ON t.cms_id = u.cms_id AND t.tag <> '' AND (t.rid = u.rid OR t.i = u.i)),
+b AS (SELECT cms_id, rid, tag, count(*) AS n FROM e GROUP BY cms_id, rid, tag QUALIFY row_number() OVER (PARTITION BY cms_id, rid ORDER BY sum(p) DESC, tag) = 1)
+SELECT cms_id, rid AS resolve_id, count(*) AS untagged_lines, {S.msum('p')} AS stuck_revenue, coalesce(any_value(b.tag), '') AS suggested_label,
+  coalesce(any_value(b.n), 0) AS evidence_lines FROM u LEFT JOIN b USING (cms_id, rid) GROUP BY ALL"""
