@@ -304,12 +304,16 @@ def _status_rank(c="status") -> Column:
     return F.coalesce(F.array_position(F.array(*[F.lit(s) for s in STATUS_ORDER]), F.col(c)), F.lit(0))
 
 
-def latest_load_status(load_jobs: DataFrame) -> DataFrame:
-    """Current state of each job: latest update, then most final status, then longest log."""
+def current_load_jobs(load_jobs: DataFrame) -> DataFrame:
+    """The current version of each job: latest update, then most final status, then longest log."""
     rows = load_jobs.withColumn("_rank", _status_rank()).withColumn("_loglen", F.length("detail_logs"))
     cols = ["cms_id", "job_type", "status", "month", "updated_at", "error_message", "rows_processed", "description"]
-    out = latest_rows(rows, ["job_id"], ["updated_at", "_rank", "_loglen", "detail_logs"], cols)
-    return out.select("job_id", "cms_id", "job_type", "status", "month", "updated_at", "error_message", "rows_processed")
+    return latest_rows(rows, ["job_id"], ["updated_at", "_rank", "_loglen", "detail_logs"], cols)
+
+
+def latest_load_status(load_jobs: DataFrame) -> DataFrame:
+    """Current state of each job."""
+    return current_load_jobs(load_jobs).select("job_id", "cms_id", "job_type", "status", "month", "updated_at", "error_message", "rows_processed")
 
 
 def job_failure_report(load_jobs: DataFrame) -> DataFrame:
