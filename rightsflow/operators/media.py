@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rightsflow.sources.tables import Tables
+
 # Target bitrate (kbps) by the shorter side of the picture; a file under 70% is low.
 BITRATE_TARGETS = [(2160, 18000), (1440, 9000), (1080, 4000), (720, 2500)]
 DEFAULT_BITRATE_TARGET = 1500
@@ -129,3 +131,70 @@ def playlist_compatibility(members: DataFrame, probes: DataFrame) -> DataFrame:
         ((F.col("width") != F.col("_first.width")) | (F.col("height") != F.col("_first.height"))).alias("size_differs"),
         (F.col("pix_fmt") != F.col("_first.pix_fmt")).alias("pixel_format_differs"),
         (F.col("fps") != F.col("_first.fps")).alias("frame_rate_differs"))
+
+
+# --- jobs over the library's records, told apart by ``kind`` -----------------------------
+
+
+class Library:
+    """The records of a media library as the tables that the reports take. A file's thumbnail is known by the file's id."""
+
+    def __init__(self, spark, base_dir: str):
+        self.records = Tables(spark, base_dir).media_library
+
+    def of_kind(self, kind: str) -> DataFrame:
+        return self.records.where(F.col("kind") == kind)
+
+    @property
+    def users(self) -> DataFrame:
+        return self.of_kind("user").select("user_id", F.col("disk_limit_bytes").alias("storage_limit_bytes"), F.col("last_active_at").alias("ts"))
+
+    @property
+    def videos(self) -> DataFrame:
+        return self.of_kind("file").select(
+            F.col("file_id").alias("video_id"), "user_id", "title", F.col("size_bytes").alias("file_size"), "width", "height", "bitrate_kbps",
+            "video_codec", "audio_codec", F.col("pixel_format").alias("pix_fmt"), F.col("frame_rate").alias("fps"), "keyframe_times")
+
+    @property
+    def members(self) -> DataFrame:
+        return self.of_kind("playlist_item").select("playlist_id", "position", F.col("file_id").alias("video_id"), F.col("file_id").alias("thumbnail"))
+
+    @property
+    def streams(self) -> DataFrame:
+        return self.of_kind("stream").select("stream_id", "user_id", "title", "status", "created_at", "source_id", "platform")
+
+
+def account_usage_job(spark, base_dir: str) -> DataFrame:
+    library = Library(spark, base_dir)
+    users = library.users
+    return account_usage(users.drop("ts"), library.videos, library.streams, users)
+
+
+def collection_rollup_job(spark, base_dir: str) -> DataFrame:
+    return collection_rollup(Library(spark, base_dir).members)
+
+
+def stream_listing_job(spark, base_dir: str) -> DataFrame:
+    library = Library(spark, base_dir)
+    playlists = library.of_kind("playlist_item").groupBy("playlist_id").agg(F.max("playlist_name").alias("name"))
+    return stream_listing(library.streams, library.videos, playlists)
+
+
+def broadcast_history_job(spark, base_dir: str) -> DataFrame:
+    """Runs take their user, source and platform from their stream."""
+    library = Library(spark, base_dir)
+    runs = library.of_kind("run").select("run_id", "stream_id", "started_at", "ended_at")
+    streams = library.streams.select("stream_id", "user_id", F.col("source_id").alias("video_id"), "platform")
+    return broadcast_history(runs.join(streams, "stream_id", "left"), library.videos)
+
+
+def video_health_job(spark, base_dir: str) -> DataFrame:
+    videos = Library(spark, base_dir).videos
+    keyframes = videos.select("video_id", "fps", F.explode("keyframe_times").alias("frame_time"))
+    frames = keyframes.select("video_id", F.round(F.col("frame_time") * F.col("fps")).alias("frame_index"), "frame_time", F.lit(True).alias("is_keyframe"))
+    return video_health(videos, frames)
+
+
+def playlist_compatibility_job(spark, base_dir: str) -> DataFrame:
+    library = Library(spark, base_dir)
+    return playlist_compatibility(library.members, library.videos)

@@ -1,19 +1,21 @@
-"""Sinks and ad-hoc access: frozen settlement lines, tenant-scoped SQL, result files.
+"""Sinks and ad-hoc access: frozen settlement lines and tenant-scoped SQL.
 
 Frozen settlement lines are append-only and partitioned by ``settlement_id``, so one
 recipient's statement reads a single partition. Tenant-scoped SQL registers each table
 as a temporary view already filtered to the tenant (a semi join on ``cms_id``, pushed
-to the scan), so a query can never see another tenant's rows.
+to the scan), and refuses queries whose resolved plan has any other source.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rightsflow.functions import parse as P
+from rightsflow.streaming.common import new_run_folder
 
 SETTLEMENT_COLUMNS = {
     "settlement_id": "string", "period": "string", "recipient_id": "string", "channel_id": "string",
@@ -60,33 +62,60 @@ def settlement_statement(frozen: DataFrame, settlement_id, recipient_id) -> Data
     return rows.orderBy(F.col("net_revenue_idr").desc(), "isrc", "asset_id", "channel_id")
 
 
-def tenant_views(spark: SparkSession, tables: Mapping[str, DataFrame], cms_id) -> list[str]:
+def archived_payouts(files: DataFrame) -> DataFrame:
+    """The payout lines of archived payout files."""
+    fields = {"settlement_id": "string", "period": "string", "recipient_id": "string", "channel_id": "string", "track_title": "string",
+              "track_artist": "string", "isrc": "string", "upc": "string", "track_type": "string", "views": "bigint", "share_pct": "double",
+              "exchange_rate": "double", "gross_revenue_usd": P.MONEY, "net_revenue_usd": P.MONEY, "net_revenue_local": P.MONEY_SUM}
+    lines = F.from_json("content", f"array<struct<{', '.join(f'{c}: {t}' for c, t in fields.items())}>>")
+    return (files.where("file_type = 'payouts'").select(F.inline(lines))
+            .withColumnsRenamed({"track_artist": "artist", "net_revenue_local": "net_revenue_idr"}))
+
+
+def tenant_views(tables: Mapping[str, DataFrame], cms_id) -> None:
     """Register each table as a temporary view holding only the tenant's rows."""
-    names = []
     for name, df in tables.items():
         if isinstance(cms_id, DataFrame):
             scoped = df.join(cms_id.select("cms_id").distinct(), "cms_id", "left_semi")
         else:
             scoped = df.where(F.col("cms_id") == cms_id)
         scoped.createOrReplaceTempView(name)
-        names.append(name)
-    return names
 
 
-def warehouse_sql(spark: SparkSession, tables: Mapping[str, DataFrame], cms_id, query: str) -> DataFrame:
-    """Run ad-hoc Spark SQL over one tenant's tables (registered under their own names)."""
-    tenant_views(spark, tables, cms_id)
-    return spark.sql(query)
+#: What a query may read besides the tenant's views: rows that it spells out itself, and its own subqueries.
+OWN_ROWS = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef"}
+JVM_CALL = re.compile(r"\b(java_method|reflect|try_reflect)\(")
+
 
+def reject_other_sources(spark: SparkSession, query: str, views: Collection[str]) -> None:
+    """Refuse a query that reads anything but ``views``, changes anything or calls into the JVM.
 
-def write_result(df: DataFrame, path: str, fmt: str = "json") -> None:
-    """Write a query result as JSON lines or headed CSV into a new folder ``path``."""
-    if fmt == "json":
-        df.write.mode("errorifexists").json(path)
-    elif fmt == "csv":
-        df.write.mode("errorifexists").option("header", True).csv(path)
-    else:
+    Spark resolves the query without running it. Every source in the resolved plan must then stand behind one of the
+    views: files read by path and tables of the catalog do not.
+    """
+    state = spark._jsparkSession.sessionState()
+    to_check = [state.analyzer().execute(state.sqlParser().parsePlan(query))]
+    while to_check:
+        node = to_check.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "View" and node.desc().identifier().table() in views:
+            continue
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        children += [node.subqueries().apply(i) for i in range(node.subqueries().size())]
+        if (not children and kind not in OWN_ROWS) or "Command" in kind or kind.startswith("Insert") or JVM_CALL.search(node.simpleString(10_000)):
+            raise PermissionError(f"the query may only read {', '.join(sorted(views))}; it has {kind}")
+        to_check += children
+
+
+def warehouse_sql(spark: SparkSession, tables: Mapping[str, DataFrame], cms_id, query: str, fmt: str = "json") -> DataFrame:
+    """Run ad-hoc Spark SQL over one tenant's tables; each row comes as ``json`` or ``csv`` text in ``row``."""
+    if fmt not in ("json", "csv"):
         raise ValueError("fmt must be 'json' or 'csv'")
+    tenant_views(tables, cms_id)
+    reject_other_sources(spark, query, tables.keys())
+    rows = spark.sql(query)
+    whole = F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in rows.columns])
+    return rows.select((F.to_json(whole, {"ignoreNullFields": "false"}) if fmt == "json" else F.to_csv(whole)).alias("row"))
 
 
 # The ad-hoc question asked by default: one tenant's lines and partner revenue per report type.
@@ -108,3 +137,19 @@ def warehouse_sql_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     tables = {n: t.read(n) for n in ("ads_lines", "subscription_lines", "video_revenue_daily")}
     return warehouse_sql(spark, tables, busiest_tenant(tables["ads_lines"]), DEFAULT_WAREHOUSE_QUERY)
+
+
+def frozen_payouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The archived payouts frozen into a new settlement table and read back."""
+    from rightsflow.sources.tables import Tables
+    path = new_run_folder(spark, "settlements")
+    freeze_settlement(archived_payouts(Tables(spark, base_dir).statement_files), path)
+    return spark.read.parquet(path).select(*SETTLEMENT_COLUMNS)
+
+
+def settlement_statement_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The statement of the recipient with the most lines in one settlement (ties: the smallest ids)."""
+    frozen = frozen_payouts(spark, base_dir)
+    top = (frozen.groupBy("settlement_id", "recipient_id").count()
+           .orderBy(F.col("count").desc(), "settlement_id", "recipient_id").limit(1))
+    return settlement_statement(frozen, top.select("settlement_id"), top.select("recipient_id"))
