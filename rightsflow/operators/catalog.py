@@ -117,10 +117,15 @@ def load_tax_rates(tax_rates: DataFrame) -> DataFrame:
                        ["tax_rate", "tax_amount"], ["tax_rate", "tax_amount"])
 
 
-def upsert_channel_labels(channel_labels: DataFrame) -> DataFrame:
-    """Current label tag per tenant and channel: latest ``updated_at``, ties the greatest label."""
-    state = latest_rows(channel_labels, ["cms_id", "channel_id"], ["updated_at", "label"], ["label", "updated_at"])
-    return state.select("cms_id", "channel_id", "label", "updated_at")
+def upsert_channel_labels(channel_labels: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Current label tag per tenant and channel: latest ``updated_at``, ties the greatest label.
+
+    ``current`` may hold an earlier state to merge the versions into.
+    """
+    columns = ["cms_id", "channel_id", "label", "updated_at"]
+    versions = channel_labels.select(*columns)
+    rows = versions if current is None else current.select(*columns).unionByName(versions)
+    return latest_rows(rows, ["cms_id", "channel_id"], ["updated_at", "label"], ["label", "updated_at"]).select(*columns)
 
 
 def merge_channel_labels(versions: DataFrame, path: str) -> DataFrame:

@@ -7,9 +7,8 @@ layout (delimiter, header line, header names) and each layout is read by Spark
 separately, then every field takes the first non-empty of its known spellings.
 
 1. ``sniff_files`` opens each file on an executor (one small task per file) and reads
-   only its first lines: compression from the magic bytes, the delimiter (tab when tabs
-   outnumber commas), and the header line (line 1 if it holds a known name, else line
-   2 if it does, else line 1 when it has 4 or more delimiters, else line 2).
+   only its first lines: compression from the magic bytes, and the header line and delimiter
+   that together give the most known column names.
 2. Plain and ``.gz`` files with the header on line 1 are read with Spark's CSV reader
    (multi-line quoted fields supported). Other files (title lines, zip archives, gzip
    without a suffix) are streamed line by line in ``mapInPandas`` tasks and parsed with
@@ -19,11 +18,13 @@ separately, then every field takes the first non-empty of its known spellings.
 
 from __future__ import annotations
 
+import csv
 import gzip
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,11 @@ from pyspark.sql import functions as F
 from rightsflow.functions import parse as P
 
 
+#: A header stands among the first lines, below any titles.
+HEAD_LINES = 5
+DELIMITERS = ["\t", ","]
+
+
 @dataclass(frozen=True)
 class Field:
     """A canonical field, the header spellings that carry it, and its default text."""
@@ -96,35 +102,22 @@ def _open_text(path: str) -> tuple[str, io.TextIOBase]:
     return "none", io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="")
 
 
-def _split_header(line: str, sep: str) -> list[str]:
-    import csv
-    return next(csv.reader([line], delimiter=sep, quotechar='"')) if line else []
+def _names(line: str, sep: str) -> list[str]:
+    return [name.strip() for name in next(csv.reader([line], delimiter=sep), [])]
 
 
 def sniff_layout(path: str, known: set[str]) -> dict:
-    """Compression, delimiter, header line index, header names and title line of one file."""
+    """Compression, delimiter, header line index, header names and title line of one file.
+
+    Of all ways to read one of the first lines as a header, the one with the most known names is taken; without
+    any known name, the one with the most columns. Earlier lines win ties.
+    """
     codec, f = _open_text(path)
     with f:
-        lines = [f.readline().rstrip("\r\n") for _ in range(2)]
-    first, second = lines
-    sep = "\t" if first.count("\t") > first.count(",") else ","
-    if second and second.count("\t") > second.count(",") and first.count("\t") == 0 and first.count(",") == 0:
-        sep = "\t"
-
-    def has_known(line: str) -> bool:
-        return any(h.strip() in known for h in _split_header(line, sep))
-
-    if has_known(first):
-        idx = 0
-    elif has_known(second):
-        idx = 1
-    elif first.count(sep) >= 4:
-        idx = 0
-    else:
-        idx = 1
-    header = [h.strip() for h in _split_header(lines[idx], sep)]
-    return {"path": path, "codec": codec, "sep": sep, "header_index": idx, "header": header,
-            "title": first if idx == 1 else ""}
+        lines = [line.rstrip("\r\n") for line in islice(f, HEAD_LINES)] or [""]
+    readings = [(at, sep, _names(line, sep)) for at, line in enumerate(lines) for sep in DELIMITERS]
+    at, sep, header = max(readings, key=lambda r: (sum(name in known for name in r[2]), len(r[2]), -r[0]))
+    return {"path": path, "codec": codec, "sep": sep, "header_index": at, "header": header, "title": lines[0] if at else ""}
 
 
 def sniff_files(spark: SparkSession, paths: Sequence[str], spec: Sequence[Field]) -> DataFrame:
