@@ -10,9 +10,9 @@ separately, then every field takes the first non-empty of its known spellings.
    only its first lines: compression from the magic bytes, and the header line and delimiter
    that together give the most known column names.
 2. Plain and ``.gz`` files with the header on line 1 are read with Spark's CSV reader
-   (multi-line quoted fields supported). Other files (title lines, zip archives, gzip
-   without a suffix) are streamed line by line in ``mapInPandas`` tasks and parsed with
-   ``from_csv``.
+   (multi-line quoted fields supported), those with titles above it as text that many tasks
+   share. Zip archives and gzip without a suffix are streamed line by line in ``mapInPandas``
+   tasks. Lines are parsed with ``from_csv``.
 3. ``conform_columns`` maps each layout's header to the declared fields.
 """
 
@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from itertools import islice
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rightsflow.functions import parse as P
@@ -117,7 +117,7 @@ def sniff_layout(path: str, known: set[str]) -> dict:
         lines = [line.rstrip("\r\n") for line in islice(f, HEAD_LINES)] or [""]
     readings = [(at, sep, _names(line, sep)) for at, line in enumerate(lines) for sep in DELIMITERS]
     at, sep, header = max(readings, key=lambda r: (sum(name in known for name in r[2]), len(r[2]), -r[0]))
-    return {"path": path, "codec": codec, "sep": sep, "header_index": at, "header": header, "title": lines[0] if at else ""}
+    return {"path": path, "codec": codec, "sep": sep, "header_index": at, "header": header, "above": lines[:at + 1]}
 
 
 def sniff_files(spark: SparkSession, paths: Sequence[str], spec: Sequence[Field]) -> DataFrame:
@@ -129,7 +129,7 @@ def sniff_files(spark: SparkSession, paths: Sequence[str], spec: Sequence[Field]
         for b in batches:
             yield pd.DataFrame([sniff_layout(p, known) for p in b["path"]])
 
-    schema = "path string, codec string, sep string, header_index int, header array<string>, title string"
+    schema = "path string, codec string, sep string, header_index int, header array<string>, above array<string>"
     return files.mapInPandas(sniff, schema)
 
 
@@ -154,6 +154,17 @@ def _stream_lines():
     return lines
 
 
+def text_lines(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
+    """The lines below the header of plain or ``.gz`` files with titles.
+
+    Spark splits large plain files over tasks, which do not know a line's number. So titles and headers are left out by
+    their text; a header that is repeated further down goes as well.
+    """
+    above = {line for r in files for line in r["above"]}
+    lines = spark.read.text([r["path"] for r in files]).select(F.regexp_replace("value", "^\ufeff", "").alias("value"), F.input_file_name().alias("path"))
+    return lines.where((F.col("value") != "") & ~F.col("value").isin(above)).select("path", "value")
+
+
 def _positional(header: Sequence[str]) -> list[str]:
     return [f"_c{i}" for i in range(len(header))]
 
@@ -188,8 +199,11 @@ def scan_report(spark: SparkSession, paths: Sequence[str], spec: Sequence[Field]
                     .option("multiLine", True).option("mode", "PERMISSIVE").schema(schema)
                     .csv([r["path"] for r in files]).withColumn("_file", F.input_file_name()))
         else:
-            todo = spark.createDataFrame([(r["path"], idx + 1) for r in files], "path string, skip int")
-            lines = todo.repartition(max(1, len(files))).mapInPandas(_stream_lines(), "path string, value string")
+            if native:
+                lines = text_lines(spark, files)
+            else:
+                todo = spark.createDataFrame([(r["path"], idx + 1) for r in files], "path string, skip int")
+                lines = todo.repartition(max(1, len(files))).mapInPandas(_stream_lines(), "path string, value string")
             parsed = lines.select(F.from_csv("value", schema, {"sep": sep, "quote": '"', "escape": '"',
                                                                "mode": "PERMISSIVE"}).alias("r"),
                                   F.col("path").alias("_file"))

@@ -63,3 +63,17 @@ def test_scan_reads_every_layout_by_header_name(spark, scratch):
     assert sorted(set(got)) == sorted(set(want))
     assert all(got.count(w) == 6 for w in want)
     assert set(out.columns) >= {f.name for f in ADS_SPEC}
+
+
+def test_a_large_titled_file_is_read_by_many_tasks(spark, scratch):
+    path = os.path.join(scratch, "large.tsv")
+    rows = [[*ROWS[i % 2][:3], f"c{i}", *ROWS[i % 2][4:]] for i in range(20_000)]
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\ufeffA title\n\nAnother, with commas, in it\n" + _csv(HEADER, rows, "\t"))
+    setting = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(setting, "200k")
+    out = scan_report(spark, [path], ADS_SPEC)
+    parts = out.rdd.getNumPartitions()
+    assert {r.channel_id for r in out.select("channel_id").collect()} == {f"c{i}" for i in range(20_000)} and out.count() == 20_000
+    spark.conf.unset(setting)
+    assert parts > 4
