@@ -5,7 +5,6 @@ import os
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from rightsflow.operators import estimated_reports as E
 from rightsflow.plans import daily_facts as D
