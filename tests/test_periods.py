@@ -1,11 +1,12 @@
 import os
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from rightsflow.operators import catalog, corrections, statements
 from rightsflow.plans import monthly
-from rightsflow.sources.partitions import replace_periods, rewrite_changed
+from rightsflow.sources.partitions import TENANT_GROUPS, replace_periods, rewrite_changed
 from rightsflow.sources.tables import Tables
 
 SCHEMA = "cms_id string, month int, value string"
@@ -32,6 +33,19 @@ def test_reload_replaces_only_its_periods(spark, scratch):
     assert rows(replace_periods(first.where("false"), path, ["cms_id", "month"])) == rows(want)
 
 
+def test_tenants_share_the_folders_of_a_day(spark, scratch):
+    path, schema, days = os.path.join(scratch, "t"), "cms_id string, day date, n int", [date(2024, 3, 1), date(2024, 3, 2), None]
+    table = [(tenant, day, 0) for tenant in [None, *(f"t{i}" for i in range(60))] for day in days]
+    assert rows(replace_periods(spark.createDataFrame(table, schema), path, ["cms_id", "day"])) == rows(spark.createDataFrame(table, schema))
+    assert len({os.path.dirname(f) for f in files(path)}) <= TENANT_GROUPS * len(days)
+    kept = {f for f in files(path) if "day_period=2024-03-02" in f}
+    again = [("t1", days[0], 1), ("t1", days[0], 1), ("t2", None, 1), ("", days[0], 1), ("new", days[0], 1)]
+    want = [r for r in table if r[:2] not in {("t1", days[0]), ("t2", None), (None, days[0])}] + again
+    for _ in range(2):
+        assert rows(replace_periods(spark.createDataFrame(again, schema), path, ["cms_id", "day"])) == rows(spark.createDataFrame(want, schema))
+    assert {f for f in files(path) if "day_period=2024-03-02" in f} == kept
+
+
 def test_a_correction_rewrites_changed_periods_whole(spark, scratch):
     path = os.path.join(scratch, "t")
     before = spark.createDataFrame([("a", 1, "x"), ("a", 1, "y"), ("b", 1, "x"), (None, 1, "y"), (None, 1, "x")], SCHEMA)
