@@ -3,12 +3,14 @@
 import glob
 import os
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
 from rightsflow.operators import estimated_reports as E
 from rightsflow.plans import daily_facts as D
 from rightsflow.plans.daily import load_daily_estimates_job
+from rightsflow.sources.partitions import period_folders
 from rightsflow.sources.tables import Tables
 from tests.cases import check
 from tests.oracle import rows_of_spark
@@ -28,13 +30,20 @@ def test_refresh_rebuilds_outdated_days_only(spark, small_dir, scratch):
     before = replace(sources, revenue=sources.revenue.where("received_at < '2024-04-01'"))
     D.refresh_daily_facts(before, scratch)
     files = lambda: {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{scratch}/facts/*/*/*.parquet")}
-    old = files()
-    actions = {(r.cms_id, str(r.day)): r.action for r in D.refresh_daily_facts(sources, scratch).collect()}
+    old, stored = files(), rows(D.read_daily_facts(spark, scratch))
+    refreshed = D.refresh_daily_facts(sources, scratch)
+    folders = period_folders(refreshed.schema, D.TENANT_DAY)
+    found = refreshed.select(*D.TENANT_DAY, "action", *[c.alias(name) for name, c in folders.items()]).collect()
+    actions = {(r.cms_id, r.day): r.action for r in found}
     new = files()
     assert {"new", "replaced", "kept"} == set(actions.values())
+    outdated = {tuple(r[name] for name in folders) for r in found if r.action != "kept"}
     period = lambda f: tuple(p.split("=")[1] for p in f.split("/")[-3:-1])
-    assert {period(f) for f in old.keys() - new.keys()} <= {d for d, action in actions.items() if action != "kept"}
-    assert all(new[f] == old[f] for f in old if actions.get(period(f)) == "kept")
+    assert {period(f) for f in old.keys() - new.keys()} <= outdated
+    untouched = [f for f in old if period(f) not in outdated]
+    assert untouched and all(new[f] == old[f] for f in untouched)
+    kept = lambda facts: [r for r in facts if actions.get((r[0][1], date.fromisoformat(r[1][1]))) == "kept"]
+    assert kept(stored) and kept(rows(D.read_daily_facts(spark, scratch))) == kept(stored)
     assert rows(D.read_daily_facts(spark, scratch)) == rows(load_daily_estimates_job(spark, small_dir))
     assert set(r.action for r in D.refresh_daily_facts(sources, scratch).collect()) == {"kept"} and files() == new
 
