@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rightsflow.functions import parse as P
 from rightsflow.functions.versions import latest_deliveries
 from rightsflow.operators.daily import UNCLAIMED_VIDEO
-from rightsflow.sources.partitions import replace_partitions
+from rightsflow.sources.partitions import replace_periods
 from rightsflow.sources.tables import Tables
 from rightsflow.streaming.common import new_run_folder, stream_source
 from rightsflow.streaming.landing import land_batch, run_stream
@@ -32,7 +32,7 @@ def apply_deliveries(batch: DataFrame, batch_id: int, sums: str, rollup: str) ->
     current = latest_deliveries(land_batch(own, batch_id, sums, ["cms_id", "day"]))
     total = current.groupBy(*ASSET_DAY).agg(
         P.sum_count("rows").alias("rows"), P.sum_count("views").alias("views"), P.sum_money("partner_revenue").alias("partner_revenue"))
-    replace_partitions(total, rollup, ["cms_id", "day"])
+    replace_periods(total, rollup, ["cms_id", "day"])
 
 
 def read_asset_rollup(spark: SparkSession, rollup: str) -> DataFrame:
@@ -41,7 +41,7 @@ def read_asset_rollup(spark: SparkSession, rollup: str) -> DataFrame:
 
 
 def start_asset_rollup(spark: SparkSession, source_dir: str, schema, rollup: str, checkpoint: str, file_glob: str | None = None,
-                       available_now: bool = True, max_files: int = 64):
+                       available_now: bool = True, max_files: int | None = None):
     """Start the rollup stream over Parquet files of delivery rows in ``source_dir``."""
     sums = rollup.rstrip("/") + "_sums"
     return run_stream(spark, source_dir, schema, checkpoint, lambda df, batch_id: apply_deliveries(df, batch_id, sums, rollup), file_glob,

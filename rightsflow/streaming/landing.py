@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rightsflow.sources.partitions import replace_partitions
+from rightsflow.sources.partitions import period_folders, replace_partitions
 
 
 def touched_range(periods: DataFrame, period: str) -> Column:
@@ -26,19 +26,23 @@ def land_batch(rows: DataFrame, batch_id: int, path: str, period: Sequence[str])
 
     Of ``period``, the last column limits the folders that are read. Its columns hold no nulls.
     """
-    folders = {f"{c}_period": F.col(c) for c in period}
+    folders = period_folders(rows.schema, period)
     replace_partitions(rows.withColumns({**folders, "_batch": F.lit(int(batch_id))}), path, [*folders, "_batch"])
-    spark = rows.sparkSession
-    types = T.StructType([*rows.schema, *(T.StructField(f"{c}_period", rows.schema[c].dataType) for c in period), T.StructField("_batch", T.LongType())])
-    stored = spark.read.schema(types).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     touched = stored.where(F.col("_batch") == int(batch_id)).select(*period).distinct()
     return stored.where(touched_range(touched, period[-1])).join(touched, list(period), "left_semi").select(*rows.columns)
 
 
 def run_stream(spark: SparkSession, source_dir: str, schema: T.StructType, checkpoint: str, apply: Callable[[DataFrame, int], None],
-               file_glob: str | None = None, available_now: bool = True, max_files: int = 64, fmt: str = "parquet"):
-    """Start a stream over the files of a folder that hands each batch to ``apply``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+               file_glob: str | None = None, available_now: bool = True, max_files: int | None = None, fmt: str = "parquet"):
+    """Start a stream over the files of a folder that hands each batch to ``apply``.
+
+    A batch takes all files that wait, or up to ``max_files``. Every batch renews the periods that it touches, so
+    a backlog cut into many batches renews the same periods many times.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     writer = reader.format(fmt).load(source_dir).writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)

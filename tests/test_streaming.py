@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from rightsflow.functions.versions import latest_deliveries
 from rightsflow.operators.daily import rollup_asset_daily
 from rightsflow.operators.reports import rollup_daily_summary
+from rightsflow.sources.partitions import TENANT_GROUPS
 from rightsflow.sources.tables import STATEMENT_SCHEMAS, Tables
 from rightsflow.streaming import asset_rollup, daily_revenue, rollups
+from rightsflow.streaming.landing import land_batch
 from tests.oracle import rows_of_spark
 
 
@@ -114,3 +116,11 @@ def test_a_batch_reads_only_the_days_it_touches(spark, small_dir, scratch):
     daily_revenue.apply_deliveries(again, 1, sink, landed)
     rows = daily_revenue.read_current(spark, sink).where(F.col("day") == F.lit(day))
     assert {r.delivery_id for r in rows.collect()} == {10**12}
+
+
+def test_tenants_share_the_landed_folders_of_a_day(spark, scratch):
+    rows = spark.range(60).select(F.concat(F.lit("t"), "id").alias("cms_id"), F.lit("2024-03-01").cast("date").alias("day"), "id")
+    for batch in range(2):
+        found = land_batch(rows.where(F.col("id") % 2 == batch), batch, scratch, ["cms_id", "day"])
+        assert sorted(r.id for r in found.collect()) == list(range(batch, 60, 2)), "other tenants of the day are not touched"
+        assert len(glob.glob(f"{scratch}/*/day_period=2024-03-01/_batch={batch}")) <= TENANT_GROUPS
