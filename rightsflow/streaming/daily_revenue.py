@@ -10,7 +10,7 @@ Per micro-batch (``foreachBatch``):
 1. land the batch's rows by tenant-day;
 2. take all landed rows of the tenant-days it touches (other days are not read), and of
    them each tenant-day's latest delivery: one delivery may be spread over many files and batches;
-3. overwrite exactly those ``(cms_id, day)`` partitions of the sink.
+3. replace exactly those tenant-days in the sink.
 
 A rerun of a batch after a failure writes the same partitions with the same rows, and
 the stream's checkpoint records which input files were processed, so a restart neither
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rightsflow.functions.versions import latest_deliveries
-from rightsflow.sources.partitions import replace_partitions
+from rightsflow.sources.partitions import replace_periods
 from rightsflow.streaming.landing import land_batch, run_stream
 
 OUTPUT_COLUMNS = ["delivery_id", "cms_id", "day", "video_id", "asset_id", "country", "views", "monetized_playbacks",
@@ -35,11 +35,11 @@ def apply_deliveries(batch: DataFrame, batch_id: int, sink: str, landed: str) ->
     """Land one batch of delivery rows and rebuild the tenant-days that it touches."""
     rows = latest_deliveries(land_batch(batch, batch_id, landed, ["cms_id", "day"]))
     out = rows.withColumn("asset_id", F.coalesce("asset_id", F.lit(""))).select(*OUTPUT_COLUMNS)
-    replace_partitions(out, sink, ["cms_id", "day"], ["video_id"])
+    replace_periods(out, sink, ["cms_id", "day"], ["video_id"])
 
 
 def start_daily_revenue_stream(spark: SparkSession, source_dir: str, schema, sink: str, checkpoint: str,
-                               file_glob: str | None = None, available_now: bool = True, max_files: int = 64):
+                               file_glob: str | None = None, available_now: bool = True, max_files: int | None = None):
     """Start the stream from ``source_dir`` (Parquet files of delivery rows) into ``sink``."""
     landed = sink.rstrip("/") + "_landed"
     return run_stream(spark, source_dir, schema, checkpoint, lambda df, batch_id: apply_deliveries(df, batch_id, sink, landed), file_glob,
