@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rightsflow.functions import parse as P
 from rightsflow.operators.attribution import cap_transaction_revenue, owner_channel_of, partner_channels
-from rightsflow.sources.partitions import read_periods, replace_partitions, replace_periods
+from rightsflow.sources.partitions import read_periods, replace_periods
 from rightsflow.sources.payloads import (PAYLOAD_SCHEMA, archived_payloads, scan_channel_totals, scan_metric_payload,
                                          scan_payload_totals)
 from rightsflow.sources.staging import stage
@@ -158,15 +158,15 @@ def apply_payloads(batch: DataFrame, batch_id: int, claims: DataFrame, asset_sna
     known = read_periods(spark, state, parts.schema, touched_range(touched, "on_day")).where(F.col("_batch") != int(batch_id))
     current = stage(newest_payloads(known.join(touched, ["cms_id", "on_day"], "left_semi").unionByName(parts)), "speed_payloads")
     replace_periods(current, state, ["cms_id", "on_day"])
-    replace_partitions(speed_layer_batch(current, claims, asset_snapshots), sink, ["cms_id", "day"], ["video_id"])
+    replace_periods(speed_layer_batch(current, claims, asset_snapshots), sink, ["cms_id", "day"], ["video_id"])
     days = current.select("cms_id", F.col("on_day").alias("day")).distinct()
     written = spark.read.parquet(sink).join(days, ["cms_id", "day"], "left_semi")
-    replace_partitions(audit_speed_layer(written, current), f"{sink.rstrip('/')}_audit", ["cms_id", "day"])
+    replace_periods(audit_speed_layer(written, current), f"{sink.rstrip('/')}_audit", ["cms_id", "day"])
 
 
 def start_speed_layer(spark: SparkSession, source_dir: str, claims: DataFrame, asset_snapshots: DataFrame, sink: str, checkpoint: str,
                       schema=PAYLOAD_SCHEMA, fmt: str = "json", read_payloads=lambda rows: rows, file_glob: str | None = None,
-                      available_now: bool = True, max_files: int = 64):
+                      available_now: bool = True, max_files: int | None = None):
     """Stream payload files from ``source_dir`` into the daily table at ``sink``; ``read_payloads`` makes payloads of a batch's rows."""
     state = sink.rstrip("/") + "_state"
     return run_stream(spark, source_dir, schema, checkpoint, lambda df, batch_id: apply_payloads(

@@ -56,7 +56,7 @@ def test_parts_replacements_and_restarts(spark, small_dir, scratch):
     send(source, "4.json", payload("2024-03-01", 2, 0, [["v8", "UC1", "1", "1", "0"]]))
     run()
     assert {r.video_id for r in spark.read.parquet(sink).where("day = '2024-03-01'").collect()} == {"v9", ""}
-    state = spark.read.schema(PAYLOAD_SCHEMA).parquet(f"{sink}_state/cms_id_period=t/on_day_period=2024-03-01")
+    state = spark.read.schema(PAYLOAD_SCHEMA).parquet(f"{sink}_state/*/on_day_period=2024-03-01")
     assert [r.seq for r in state.collect()] == [3], "replaced parts are dropped"
 
 
