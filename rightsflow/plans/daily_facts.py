@@ -86,7 +86,7 @@ def refresh_daily_facts(sources: DailySources, path: str) -> DataFrame:
     days = stage(current.unionByName(only_totals, allowMissingColumns=True).join(built, TENANT_DAY, "left").withColumn("action", action), "daily_refresh")
     outdated = days.where("action <> 'kept'")
     if not outdated.isEmpty():
-        replace_periods(sources.on_days(outdated).load(), f"{path}/facts", TENANT_DAY)
+        replace_periods(sources.on_days(outdated).load(), f"{path}/facts", TENANT_DAY, periods=outdated)
         outdated.select(*TENANT_DAY, "delivery_id", F.current_timestamp().alias("built_at")).coalesce(1).write.mode("append").parquet(f"{path}/built")
     return days.where("delivery_id is not null").select(*TENANT_DAY, "stored_delivery_id", "delivery_id", "action", "input_rows", "views", "revenue")
 

@@ -10,6 +10,7 @@ import pytest
 from rightsflow.operators import estimated_reports as E
 from rightsflow.plans import daily_facts as D
 from rightsflow.plans.daily import load_daily_estimates_job
+from rightsflow.sources import partitions
 from rightsflow.sources.partitions import period_folders
 from rightsflow.sources.tables import Tables
 from tests.cases import check
@@ -48,6 +49,14 @@ def test_refresh_rebuilds_outdated_days_only(spark, small_dir, scratch):
     assert set(r.action for r in D.refresh_daily_facts(sources, scratch).collect()) == {"kept"} and files() == new
 
 
+def test_refresh_writes_facts_once(spark, small_dir, scratch, monkeypatch):
+    sources = D.DailySources.of(Tables(spark, small_dir))
+    D.refresh_daily_facts(replace(sources, revenue=sources.revenue.where("received_at < '2024-04-01'")), scratch)
+    monkeypatch.setattr(partitions, "stage", lambda df, name: pytest.fail("facts go to their table without a copy"))
+    D.refresh_daily_facts(sources, scratch)
+    assert rows(D.read_daily_facts(spark, scratch)) == rows(load_daily_estimates_job(spark, small_dir))
+
+
 def test_reports_read_the_month_from_the_store(spark, small_dir, monkeypatch):
     first = rows(E.top_assets_estimated_job(spark, small_dir))
     monkeypatch.setattr(D.DailySources, "load", lambda self: pytest.fail("a second report loads nothing"))
